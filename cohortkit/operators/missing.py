@@ -10,6 +10,23 @@ from pyspark.sql import functions as F
 from ..functions.codes import is_missing
 
 
+def add_all(columns: list[Column]) -> Column:
+    """Sum of columns as a balanced tree of additions.
+
+    Plain arithmetic stays inside whole-stage code generation, unlike a
+    higher-order ``aggregate`` over an array, and the balanced tree keeps the
+    expression shallow for hundreds of columns.
+    """
+    if not columns:
+        return F.lit(0)
+    while len(columns) > 1:
+        paired = [columns[i] + columns[i + 1] for i in range(0, len(columns) - 1, 2)]
+        if len(columns) % 2:
+            paired.append(columns[-1])
+        columns = paired
+    return columns[0]
+
+
 def null_flags(df: DataFrame, columns: Iterable[str]) -> list[Column]:
     types = {f.name: f.dataType for f in df.schema.fields}
     return [F.when(is_missing(c, types[c]), 1).otherwise(0) for c in columns]
@@ -17,8 +34,7 @@ def null_flags(df: DataFrame, columns: Iterable[str]) -> list[Column]:
 
 def row_null_count(df: DataFrame, counted: list[str]) -> Column:
     """Number of null (or NaN) cells among ``counted`` in each row."""
-    flags = null_flags(df, counted)
-    return F.aggregate(F.array(*flags), F.lit(0), lambda acc, x: acc + x)
+    return add_all(null_flags(df, counted))
 
 
 def with_row_null_rate(df: DataFrame, counted: list[str]) -> DataFrame:
@@ -45,8 +61,7 @@ def split_by_missing(df: DataFrame, counted: list[str], threshold: float = 0.25)
 
 def kept_rows(df: DataFrame, counted: list[str], threshold: float = 0.25) -> DataFrame:
     """Rows whose null rate over ``counted`` is at most ``threshold``, columns unchanged."""
-    flags = null_flags(df, counted)
-    nulls = F.aggregate(F.array(*flags), F.lit(0), lambda acc, x: acc + x)
+    nulls = add_all(null_flags(df, counted))
     return df.filter(nulls <= F.lit(threshold * len(counted)))
 
 

@@ -82,3 +82,41 @@ def roc_auc(scored: DataFrame, score: str, label: str, groups: list[str] | None
     auc = F.when(pairs > 0, F.col("_num") / (F.col("_p") * F.col("_n")))
     out = agg.select(*g, pairs.alias("pairs"), auc.alias("auc"))
     return out if groups else out.drop("_g")
+
+
+def score_bands(scored: DataFrame, score: str, label: str, bands: int = 10) -> DataFrame:
+    """Lift table: rows cut into ``bands`` equal-count bands by descending score.
+
+    A row's band is ``1 + floor(bands * higher / n)``, where ``higher`` counts
+    rows with a strictly higher score, so tied scores share a band and band
+    sizes differ from ``n / bands`` only by ties.  Positions come from
+    bucketed running totals over the distinct scores.
+
+    Returns ``(band, persons, responders, response_rate, lift, min_score,
+    max_score, cumulative_responder_share)``, band 1 holding the highest
+    scores; only bands holding rows are listed.
+    """
+    base = scored.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
+    freq = base.groupBy(score).agg(F.count(F.lit(1)).alias("_n"),
+                                   F.sum(F.col(label).cast("long")).alias("_pos"))
+    freq = freq.withColumn("_desc", -F.col(score).cast("double")).withColumn("_g", F.lit(0))
+    ranked = running_totals(freq, ["_g"], "_desc", ["_n"])
+    totals = freq.groupBy("_g").agg(F.sum("_n").alias("_total"), F.sum("_pos").alias("_resp"))
+    band = F.least(F.floor(F.lit(bands) * F.col("_n_before") / F.col("_total")),
+                   F.lit(bands - 1)) + 1
+    # One row (the overall totals) is broadcast.
+    banded = ranked.join(F.broadcast(totals), "_g").withColumn("band", band.cast("int"))
+    per_band = banded.groupBy("band").agg(
+        F.sum("_n").alias("persons"), F.sum("_pos").alias("responders"),
+        F.min(score).cast("double").alias("min_score"),
+        F.max(score).cast("double").alias("max_score"),
+        F.first("_total").alias("_total"), F.first("_resp").alias("_resp"))
+    rate = F.col("responders") / F.col("persons")
+    overall = F.col("_resp") / F.col("_total")
+    # At most ``bands`` rows reach this window.
+    upto = Window.orderBy("band").rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = F.when(F.col("_resp") > 0, F.sum("responders").over(upto) / F.col("_resp"))
+    return per_band.select(
+        "band", "persons", "responders", rate.alias("response_rate"),
+        F.when(overall > 0, rate / overall).alias("lift"), "min_score", "max_score",
+        cumulative.alias("cumulative_responder_share")).orderBy("band")

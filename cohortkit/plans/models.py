@@ -220,6 +220,24 @@ def score_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def score_deciles(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Lift table of the boosted model on the holdout third.
+
+    The unlabelled campaign records cannot show whether high scores respond,
+    so the model is fitted on the training part and the labelled holdout
+    persons are scored out of sample, cut into ``bands`` equal-count bands by
+    descending score, and each band's response rate is compared with the
+    overall rate.
+    """
+    p = split_prepared(spark, data_dir)
+    model = fit_boosted(p)
+    scored = classify.with_score(model.transform(p.holdout)).select(KEY, LABEL, classify.SCORE)
+    path = work_path(spark, "holdout-scores")
+    scored.write.mode("overwrite").parquet(path)
+    p.release()
+    return response.score_bands(spark.read.parquet(path), classify.SCORE, LABEL, bands)
+
+
 # -- campaign scoring ---------------------------------------------------------
 
 def fit_campaign_model(spark: SparkSession, data_dir: str, trees: int = 100) -> PipelineModel:

@@ -125,3 +125,72 @@ def test_bootstrap_draws_exact_size_and_reproducible(spark):
     assert [r[0] for r in rows] == list(range(100))
     assert rows == sorted(tuple(r) for r in b.collect())
     assert all(1 <= r[1] <= 1000 for r in rows)
+
+
+def brute_bands(rows, bands):
+    """Lift table by counting, for each row, the rows with a higher score."""
+    rows = [(s, y) for s, y in rows if s is not None and y is not None]
+    n, total_pos = len(rows), sum(y for _, y in rows)
+    out = {}
+    for s, y in rows:
+        higher = sum(1 for t, _ in rows if t > s)
+        b = min(bands * higher // n, bands - 1) + 1
+        cur = out.setdefault(b, [0, 0, s, s])
+        cur[0] += 1
+        cur[1] += y
+        cur[2] = min(cur[2], s)
+        cur[3] = max(cur[3], s)
+    table, cum = [], 0
+    for b in sorted(out):
+        persons, resp, lo, hi = out[b]
+        cum += resp
+        rate = resp / persons
+        table.append((b, persons, resp, rate, rate / (total_pos / n), lo, hi, cum / total_pos))
+    return table
+
+
+def test_score_bands_match_counting_with_ties_and_nulls(spark):
+    rng = random.Random(5)
+    # Made-up scores: few distinct values so that ties cross band edges.
+    rows = [(round(rng.random(), 1), int(rng.random() < 0.3)) for _ in range(157)]
+    rows += [(None, 1), (0.5, None), (None, None)]
+    df = spark.createDataFrame(rows, "score double, response int")
+    got = [tuple(r) for r in response.score_bands(df, "score", "response", 10).collect()]
+    want = brute_bands(rows, 10)
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    for g, w in zip(got, want):
+        assert np.allclose(g[3:], w[3:])
+    assert sum(g[1] for g in got) == 157
+
+
+def test_feature_gaps_match_pandas(spark):
+    import pandas as pd
+    from cohortkit.operators import segment
+    rng = random.Random(9)
+    rows = []
+    for i in range(120):
+        cohort = "population" if i % 3 else "customer_base"
+        a = None if i % 11 == 0 else float(rng.randint(0, 9))
+        rows.append((cohort, i % 4, a, float(rng.randint(0, 3)), 1.0))
+    df = spark.createDataFrame(rows, "cohort string, cluster int, a double, b double, c double")
+    got = segment.feature_gaps(df, ["a", "b", "c"], "customer_base", "population").toPandas()
+    pdf = pd.DataFrame(rows, columns=["cohort", "cluster", "a", "b", "c"])
+    base = pdf[pdf.cohort == "population"]
+    cust = pdf[pdf.cohort == "customer_base"]
+    for r in got.itertuples():
+        mean = base[r.feature].mean()
+        std = base[r.feature].std(ddof=0)
+        cmean = cust[cust.cluster == r.cluster][r.feature].mean()
+        assert r.persons == (cust.cluster == r.cluster).sum()
+        assert r.target_mean == pytest.approx(cmean)
+        assert r.base_mean == pytest.approx(mean)
+        if std > 0:
+            assert r.gap == pytest.approx((cmean - mean) / std)
+        else:
+            assert pd.isna(r.gap)
+    assert len(got) == 3 * cust.cluster.nunique()
+    top = segment.ranked_gaps(segment.feature_gaps(df, ["a", "b", "c"], "customer_base",
+                                                   "population"), 1).collect()
+    for r in top:
+        sub = got[got.cluster == r.cluster].dropna(subset=["gap"])
+        assert abs(r.gap) == pytest.approx(sub.gap.abs().max())

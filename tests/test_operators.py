@@ -194,3 +194,29 @@ def test_feature_gaps_match_pandas(spark):
     for r in top:
         sub = got[got.cluster == r.cluster].dropna(subset=["gap"])
         assert abs(r.gap) == pytest.approx(sub.gap.abs().max())
+
+
+def test_multi_start_kmeans_is_stationary_and_costed_exactly(spark):
+    from cohortkit.operators import segment
+    rng = np.random.default_rng(4)
+    blobs = [rng.normal(loc, 0.3, size=(40, 2)) for loc in ((0, 0), (5, 5), (0, 6))]
+    x = np.vstack(blobs)
+    rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(x)]
+    rows.append((len(rows), 0.0, 0.0))  # a repeated point
+    x = np.vstack([x, [0.0, 0.0]])
+    df = spark.createDataFrame(rows, "id long, a double, b double").repartition(3)
+    best = segment.multi_start_kmeans(df, ["a", "b"], [1, 2, 3], restarts=4, key="id")
+    for k, (sse, centres) in best.items():
+        d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        nearest = d.argmin(axis=1)
+        assert sse == pytest.approx(d.min(axis=1).sum())
+        for j in range(k):
+            members = x[nearest == j]
+            if len(members):
+                assert np.allclose(members.mean(axis=0), centres[j], atol=1e-3)
+    one = ((x - x.mean(axis=0)) ** 2).sum()
+    assert best[1][0] == pytest.approx(one)
+    groups = [np.vstack([blobs[0], [[0.0, 0.0]]]), blobs[1], blobs[2]]
+    truth = sum(((b - b.mean(axis=0)) ** 2).sum() for b in groups)
+    assert best[3][0] == pytest.approx(truth)
+    assert best[3][0] < best[2][0] < best[1][0]

@@ -220,3 +220,7 @@ def test_multi_start_kmeans_is_stationary_and_costed_exactly(spark):
     truth = sum(((b - b.mean(axis=0)) ** 2).sum() for b in groups)
     assert best[3][0] == pytest.approx(truth)
     assert best[3][0] < best[2][0] < best[1][0]
+    centres = best[3][1]
+    got = df.select("id", segment.nearest_centre(["a", "b"], centres).alias("c")).collect()
+    d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    assert {r["id"]: r["c"] for r in got} == {i: int(j) for i, j in enumerate(d.argmin(axis=1))}

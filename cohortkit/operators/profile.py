@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -130,14 +130,14 @@ def share_gap(shares: DataFrame, target: str, base: str, group: str = GROUP) ->
     orders by gap descending, then feature and value; the ranked table has one
     row per distinct (feature, value) of the compared features.
     """
-    t = shares.filter(F.col(group) == target).select(
-        "feature", "value", F.col("share").alias("target_share"))
-    b = shares.filter(F.col(group) == base).select(
-        "feature", "value", F.col("share").alias("base_share"))
-    both = t.join(b, ["feature", "value"], "full").select(
-        "feature", "value",
-        F.coalesce("target_share", F.lit(0.0)).alias("target_share"),
-        F.coalesce("base_share", F.lit(0.0)).alias("base_share"))
+    # One aggregation puts both groups side by side, so the shares are
+    # computed once rather than once per side of a self-join.
+    def side(name: str) -> Column:
+        return F.coalesce(F.max(F.when(F.col(group) == name, F.col("share"))), F.lit(0.0))
+
+    both = (shares.filter(F.col(group).isin(target, base))
+            .groupBy("feature", "value")
+            .agg(side(target).alias("target_share"), side(base).alias("base_share")))
     both = both.withColumn("gap", F.col("target_share") - F.col("base_share"))
     w = Window.orderBy(F.col("gap").desc(), F.col("feature").asc(), F.col("value").asc())
     return both.withColumn("rank", F.row_number().over(w))

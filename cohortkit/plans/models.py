@@ -249,7 +249,10 @@ def fit_campaign_model(spark: SparkSession, data_dir: str, trees: int = 100) ->
     train = labelled(spark, data_dir).filter(~F.col(HOLDOUT))
     train = response.with_class_weights(train, LABEL, WEIGHT)
     pipe = classify.pipeline(FEATURES, classify.boosted(LABEL, WEIGHT, trees=trees))
-    return pipe.fit(classify.persist(train))
+    train = classify.persist(train)
+    model = pipe.fit(train)
+    train.unpersist()
+    return model
 
 
 def campaign_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,11 +124,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
                .agg(F.min(F.struct("band", "bucket")).alias("at"))
                .select("at.band", "at.bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
     members = saved(spread.join(crowded, ["band", "bucket"]), "buckets")
-    block = F.pmod(F.xxhash64("doc_id", "bucket"), F.col("blocks")).cast("int")
-    members = members.withColumn("block", block).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     groups = (members.join(sketches.select("doc_id", "n_shingles", "sketch"), "doc_id")
               .join(own, "doc_id")
+              .withColumn("block", F.pmod(F.xxhash64("doc_id", "bucket"), "blocks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("low", F.least("block", "other"))
               .withColumn("high", F.greatest("block", "other")))
     links = groups.groupBy("band", "bucket", "low", "high").applyInArrow(

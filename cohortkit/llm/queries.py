@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.llm.neardup import near_duplicates
+from cohortkit.llm.packing import pack
+from cohortkit.llm.quality_rules import apply_rules
 from cohortkit.sources.tables import table_path
 
 
@@ -15,3 +18,19 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class of every document, by four-word shingles."""
     return near_duplicates(_table(spark, data_dir, "documents"), shingle=4, percent=80)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every tokenized document lies in the training sequences."""
+    return pack(_table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules measure in every document, and their verdict."""
+    found = apply_rules(_table(spark, data_dir, "documents").select("doc_id", "text"),
+                        with_measures=True)
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                        "n_repeat_words", failed.alias("base_failed"), "kept")

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm.decontamination import find_benchmark_items
+from cohortkit.llm.learning import in_part
 from cohortkit.llm.neardup import near_duplicates
 from cohortkit.llm.packing import pack
 from cohortkit.llm.quality_rules import apply_rules
+from cohortkit.llm.toxicity import score_toxicity
 from cohortkit.sources.tables import table_path
 
 
@@ -34,3 +37,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                         "n_repeat_words", failed.alias("base_failed"), "kept")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents contain, exactly or reworded."""
+    return find_benchmark_items(_table(spark, data_dir, "documents"),
+                                _table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the ids is held out of the fit."""
+    held_out = in_part(F.col("doc_id"), 4, 2)
+    scored = score_toxicity(_table(spark, data_dir, "documents"),
+                            _table(spark, data_dir, "labels").filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.decontamination import find_benchmark_items
 from cohortkit.llm.learning import in_part
+from cohortkit.llm.licenses import scan_licenses
 from cohortkit.llm.neardup import near_duplicates
 from cohortkit.llm.packing import pack
+from cohortkit.llm.personal_data import KINDS, with_personal_data
 from cohortkit.llm.quality_rules import apply_rules
 from cohortkit.llm.toxicity import score_toxicity
 from cohortkit.sources.tables import table_path
@@ -51,3 +53,39 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(_table(spark, data_dir, "documents"),
                             _table(spark, data_dir, "labels").filter(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License names and notices of every document.
+
+    The score is 1 for a notice, a half for names alone and 0 for neither.
+    """
+    found = scan_licenses(_table(spark, data_dir, "documents"))
+    named = F.filter("matches", lambda m: m["named"])
+
+    def labels(of):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda m: m["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"),
+        F.array_min(F.transform(named, lambda m: m["first_word"])).alias("first_word"),
+        F.array_max(F.transform(named, lambda m: m["first_word"])).alias("last_word"),
+        labels(named).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+        F.when(F.exists("matches", lambda m: ~m["named"]), 1.0)
+        .when(F.size("matches") > 0, 0.5).otherwise(0.0).alias("score"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind and where it stands."""
+    found = with_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])),
+                            ",")
+
+    def count(kind):
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+                        F.sha2(places("base_spans"), 256).alias("base_sha256"),
+                        places("spans").alias("spans"))

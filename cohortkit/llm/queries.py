@@ -13,6 +13,8 @@ from cohortkit.llm.packing import pack
 from cohortkit.llm.personal_data import KINDS, with_personal_data
 from cohortkit.llm.quality_rules import apply_rules
 from cohortkit.llm.toxicity import score_toxicity
+from cohortkit.llm.warc import read_archives, write_archives
+from cohortkit.session import work_path
 from cohortkit.sources.tables import table_path
 
 
@@ -89,3 +91,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS),
                         F.sha2(places("base_spans"), 256).alias("base_sha256"),
                         places("spans").alias("spans"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page and report what the archives hold when read back."""
+    path = work_path(spark, "archives")
+    write_archives(_table(spark, data_dir, "pages"), path)
+    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest",
+                                             "record_type", "refers_to")

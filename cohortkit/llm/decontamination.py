@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.latent import LatentSpace, fit_latent_space, unit
-from cohortkit.llm.text import Words, byte_set, words
+from cohortkit.llm.text import Words, byte_set, mix, words
 from cohortkit.llm.tokens import ragged
 
 TERM_BITS, AXES = 13, 48
+COMMON = 0.004  # words at least this frequent say nothing about a passage
 PASSAGE, STRIDE = 16, 8
-ITEMS_AT_ONCE = 20_000
+ITEMS_AT_ONCE = 5_000
 _APART = ~(byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)))
 SCHEMA = "doc_id long, item_id long, common double, first_word long, last_word long"
 
@@ -77,24 +78,42 @@ class _Items:
         found, answer = words(texts, _APART), words(answers, _APART)
         start, end = _windows(found.bounds, 2)
         self.ids = ids
-        self.of_window = np.searchsorted(found.bounds, start, side="right") - 1
+        of_window = np.searchsorted(found.bounds, start, side="right") - 1
+        self.filled, self.first_window = np.unique(of_window, return_index=True)
         self.vectors = _vectors(space, _terms(found), start, end)
         self.words = np.split(found.hash, found.bounds[1:-1])
-        self.word_sets = [set(x.tolist()) for x in self.words]
+        self.length = np.diff(found.bounds)
+        self.pairs = np.zeros(1 << 22, dtype=bool)  # marks of (item, word) pairs
+        self.pairs[self.pair(found.row, found.hash)] = True
         self.answers = np.split(answer.hash, answer.bounds[1:-1])
         self.known = np.zeros(1 << 20, dtype=bool)
         self.known[found.hash >> np.uint64(44)] = True
 
+    @staticmethod
+    def pair(item: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return mix(word + item.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)
+
+    def near(self, vectors: np.ndarray, text: np.ndarray, start: np.ndarray, end: np.ndarray,
+             near: float, shared: float) -> tuple[np.ndarray, np.ndarray]:
+        """Passages and items that are close in the space and share enough words."""
+        likeness = np.maximum.reduceat(vectors @ self.vectors.T, self.first_window, axis=1)
+        passage, item = np.nonzero(likeness >= near)
+        item = self.filled[item]
+        common = np.zeros(len(item), dtype=np.int64)
+        for k in range(PASSAGE):
+            at = start[passage] + k
+            inside = at < end[passage]
+            common[inside] += self.pairs[self.pair(item[inside], text[at[inside]])]
+        enough = common >= shared * np.minimum(end - start, PASSAGE)[passage].clip(None, self.length[item])
+        return passage[enough], item[enough]
+
 
 def _search(space: LatentSpace, items: _Items, near: float, covered: float, reworded: float):
     def hits(doc_id: int | None, text: np.ndarray, at: np.ndarray, close: list[np.ndarray]):
         best: dict[int, tuple] = {}
         for start, candidates in zip(at.tolist(), close, strict=True):
-            passage = text[start:start + PASSAGE].tolist()
-            for item in set(items.of_window[candidates].tolist()):
-                own, known = items.words[item], items.word_sets[item]
-                if sum(word in known for word in passage) < reworded * min(len(passage), len(own)):
-                    continue
+            for item in candidates.tolist():
+                own = items.words[item]
                 low, high = max(0, start - len(own)), start + PASSAGE + len(own)
                 if item in best and best[item][0] == 1:
                     continue
@@ -109,7 +128,7 @@ def _search(space: LatentSpace, items: _Items, near: float, covered: float, rewo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
-            for low in range(0, batch.num_rows, 500):
+            for low in range(0, batch.num_rows if len(items.filled) else 0, 500):
                 part = batch.slice(low, 500)
                 found = words(part.column(1), _APART)
                 term, ids = _terms(found), part.column(0).to_pylist()
@@ -119,14 +138,15 @@ def _search(space: LatentSpace, items: _Items, near: float, covered: float, rewo
                     weight * items.known[found.hash >> np.uint64(44)])))
                 start, end = _windows(found.bounds, STRIDE)
                 # A passage of an item has most of its weight in words that items use.
-                able = known[end] - known[start] >= reworded * (sums[end] - sums[start])
+                able = (known[end] - known[start] >= reworded * (sums[end] - sums[start])) & (
+                    known[end] > known[start])
                 start, end = start[able], end[able]
                 close: dict[int, list] = {}
                 for first in range(0, len(start), 4096):
                     own = slice(first, first + 4096)
-                    likeness = _vectors(space, term, start[own], end[own]) @ items.vectors.T
-                    row, column = np.nonzero(likeness >= near)
-                    for k, group in zip(*_groups(row, column), strict=True):
+                    vectors = _vectors(space, term, start[own], end[own])
+                    row, item = items.near(vectors, found.hash, start[own], end[own], near, reworded)
+                    for k, group in zip(*_groups(row, item), strict=True):
                         text = int(np.searchsorted(found.bounds, start[first + k], side="right")) - 1
                         close.setdefault(text, []).append((start[first + k], group))
                 for text, windows in close.items():
@@ -148,7 +168,7 @@ def _groups(row: np.ndarray, column: np.ndarray) -> tuple[list[int], list[np.nda
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, answer: str | None = None,
-                         near: float = 0.5, covered: float = 0.7, reworded: float = 0.5
+                         near: float = 0.35, covered: float = 0.7, reworded: float = 0.5
                          ) -> DataFrame:
     """Benchmark items that occur in documents, exactly or reworded.
 
@@ -160,19 +180,20 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, answer: str | No
     at least ``near`` with a part of the item; it counts if ``common`` reaches
     ``covered``, or ``reworded`` with the answer present.
 
-    Texts and items without words match nothing; rows with null ids are searched
+    Texts and items without words, or of the corpus's most frequent words alone, match nothing; rows with null ids are searched
     too and keep the null; repeated rows repeat their findings; empty tables give
     no rows. Items are sent to the tasks in blocks of about ITEMS_AT_ONCE, each
     with a pass of its own, so what is broadcast has a bound.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.lower(F.col("text").cast("string")).alias("text"))
     last = F.regexp_extract("text", r"([^.?!\n]*[.?!\s]*)$", 1)
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"),
-                             (F.col(answer).cast("string") if answer else last).alias("answer"))
+    items = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text"),
+                             F.lower(F.col(answer) if answer else last).alias("answer"))
     blocks = -(-items.count() // ITEMS_AT_ONCE)
     if not blocks:
         return docs.sparkSession.createDataFrame([], SCHEMA)
-    space = fit_latent_space(rows.select("text"), _passages, 1 << TERM_BITS, AXES)
+    space = fit_latent_space(rows.select("text"), _passages, 1 << TERM_BITS, AXES,
+                             COMMON)
     found = []
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()

@@ -31,7 +31,8 @@ def sums_between(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.n
     return np.add.reduceat(padded, cuts, axis=0)[::2]
 
 
-def fit_latent_space(docs: DataFrame, read: Reader, terms: int, axes: int = 32) -> LatentSpace:
+def fit_latent_space(docs: DataFrame, read: Reader, terms: int, axes: int = 32,
+                     common: float = 1.0) -> LatentSpace:
     """Leading right singular space of the passages of all texts.
 
     With C the passage-term counts and W a random matrix, one pass over the
@@ -39,7 +40,8 @@ def fit_latent_space(docs: DataFrame, read: Reader, terms: int, axes: int = 32)
     Weighted by inverse frequency, the sum is the range finder of the
     randomised SVD, with a test matrix scaled by term, and its orthonormal basis
     is the space. Only a matrix of ``terms`` x ``axes`` numbers reaches the
-    driver, whatever the corpus holds. ``docs`` has one string column.
+    driver, whatever the corpus holds. ``docs`` has one string column. A term that makes
+    up a share of ``common`` or more of all words has no weight.
     """
     test = np.random.default_rng(31).normal(size=(terms, axes)).astype(np.float32)
     names = [f"z{k}" for k in range(axes)]
@@ -69,7 +71,7 @@ def fit_latent_space(docs: DataFrame, read: Reader, terms: int, axes: int = 32)
     idf, image = np.zeros(terms), np.zeros((terms, axes))
     if len(table):
         at = table["term"].to_numpy()
-        idf[at] = np.log(1 + table["n"].sum() / table["n"].to_numpy())
+        idf[at] = np.maximum(0, np.log(common * table["n"].sum() / table["n"].to_numpy()))
         image[at] = table[names].to_numpy() * idf[at, None]
     basis, _ = np.linalg.qr(image)
     return LatentSpace(idf, (basis * idf[:, None]).astype(np.float32))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm.decontamination import find_benchmark_items
 from cohortkit.llm.learning import in_part
 from cohortkit.llm.licenses import scan_licenses
+from cohortkit.llm.main_text import extract_main_text
 from cohortkit.llm.neardup import near_duplicates
 from cohortkit.llm.packing import pack
 from cohortkit.llm.personal_data import KINDS, with_personal_data
@@ -99,3 +100,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archives(_table(spark, data_dir, "pages"), path)
     return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest",
                                              "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(_table(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))

@@ -18,7 +18,7 @@ from cohortkit.llm.store import saved
 
 SYMBOLS = "#*$%&|<>"
 SAMPLE_ROWS = 2000
-_WORDS, _COUNT = "_rule_words", "_rule_word_count"
+MEASURES = ("word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_exclamations")
 
 
 def _bind(value: Column, body) -> Column:
@@ -95,17 +95,22 @@ def rules(n: Column, of: dict[str, Column]) -> dict[str, Column]:
     }
 
 
-def _with_words(docs: DataFrame, text: str) -> DataFrame:
-    return docs.withColumn(_WORDS, words(F.col(text))).withColumn(_COUNT, F.size(_WORDS).cast("long"))
+def _first_rejection(order: list[str], n: Column, of: dict[str, Column]) -> Column:
+    """Name of the first rule in ``order`` that rejects; later ones aren't evaluated."""
+    rejects = rules(n, of)
+    first = F.lit(None).cast("string")
+    for name in reversed(order):
+        first = F.when(rejects[name], F.lit(name)).otherwise(first)
+    return first
 
 
 def rule_order(docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names by falling rejections per second on a sample of ``sample_rows``."""
     total = docs.count()
     share = min(1.0, 2 * sample_rows / max(total, 1))
-    sample = saved(_with_words(docs.select(F.col(text).cast("string").alias(text)).sample(share, 7)
-                               .limit(sample_rows), text), "rule-sample")
-    every = rules(F.col(_COUNT), measures(F.col(text), F.col(_WORDS)))
+    sample = saved(docs.select(F.col(text).cast("string").alias(text)).sample(share, 7)
+                   .limit(sample_rows).select(text, words(F.col(text)).alias("words")), "rule-sample")
+    every = rules(F.size("words"), measures(F.col(text), F.col("words")))
     gain = {}
     for name, rejects in every.items():
         begun = time.perf_counter()
@@ -125,17 +130,23 @@ def apply_rules(docs: DataFrame, text: str = "text", with_measures: bool = False
     without them a rule runs only where all rules before it have passed. Which
     rule rejects a document first may differ between runs, kept doesn't.
     """
-    order = rule_order(docs, text, sample_rows)
-    out = _with_words(docs, text)
-    found = measures(F.col(text), F.col(_WORDS))
-    added = list(found) if with_measures else []
+    order, value = rule_order(docs, text, sample_rows), F.col(text)
+
+    # The words are bound within one expression, so that a filter on the verdict that
+    # moves below this projection can't split the text again for every word.
+    def verdict(found: Column) -> Column:
+        n, of = F.size(found).cast("long"), measures(value, found)
+        if with_measures:
+            return F.struct(n.alias("n_words"), *(x.alias(name) for name, x in of.items()))
+        return F.struct(n.alias("n_words"), _first_rejection(order, n, of).alias("rejected_by"))
+
+    added = ["n_words", *(MEASURES if with_measures else [])]
+    names = [c for c in docs.columns if c not in {*added, "rejected_by", "kept"}]
+    out = docs.select(*[F.col(f"`{c}`") for c in names], _bind(words(value), verdict).alias("_verdict"))
     if with_measures:
-        out = out.withColumns(found)
-        found = {name: F.col(name) for name in found}
-    rejects = rules(F.col(_COUNT), found)
-    first = F.lit(None).cast("string")
-    for name in reversed(order):
-        first = F.when(rejects[name], F.lit(name)).otherwise(first)
-    names = [c for c in docs.columns if c not in {"n_words", "rejected_by", "kept", *added}]
-    return out.select(*[F.col(f"`{c}`") for c in names], F.col(_COUNT).alias("n_words"), *added,
-                      first.alias("rejected_by")).withColumn("kept", F.col("rejected_by").isNull())
+        of = {name: F.col(f"_verdict.{name}") for name in added}
+        rejected = _first_rejection(order, of["n_words"], of)
+    else:
+        rejected = F.col("_verdict.rejected_by")
+    return out.select(*[F.col(f"`{c}`") for c in names], *[F.col(f"_verdict.{name}") for name in added],
+                      rejected.alias("rejected_by")).withColumn("kept", F.col("rejected_by").isNull())

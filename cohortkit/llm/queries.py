@@ -12,6 +12,7 @@ from cohortkit.llm.main_text import extract_main_text
 from cohortkit.llm.neardup import near_duplicates
 from cohortkit.llm.packing import pack
 from cohortkit.llm.personal_data import KINDS, with_personal_data
+from cohortkit.llm.quality_neighbours import score_quality
 from cohortkit.llm.quality_rules import apply_rules
 from cohortkit.llm.toxicity import score_toxicity
 from cohortkit.llm.warc import read_archives, write_archives
@@ -106,3 +107,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return extract_main_text(_table(spark, data_dir, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the ids is held out of the labels."""
+    held_out = in_part(F.col("doc_id"), 5, 0)
+    scored = score_quality(_table(spark, data_dir, "documents"),
+                           _table(spark, data_dir, "labels").filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -2,9 +2,9 @@
 
 Pages of one host share a template. A few pages of each host are aligned by
 simple tree matching: blocks whose text stays the same belong to the template,
-blocks that vary are slots for content. A page's content is the smallest
-element around its slots, or the article or main element that holds them,
-without the parts whose markup says that they are menus, adverts and the like.
+blocks that vary are slots for content. A page's content is its article or main
+element, the longest if there are several, or else the smallest element around its
+slots, without the parts whose markup says that they are menus, adverts and the like.
 """
 
 from __future__ import annotations
@@ -84,26 +84,34 @@ def template_marks(pages: list[str]) -> list[int]:
     return sorted(mark for mark, n in same.items() if n == len(trees) - 1)
 
 
+def line_of(node: Node | None) -> list[Node]:
+    """An element's ancestors from the root down, itself included."""
+    out = []
+    while node:
+        out.append(node)
+        node = node.parent
+    return out[::-1]
+
+
 def main_text(page: str, template: set[int]) -> str:
     """Content blocks of a page, one per line."""
-    blocks = text_blocks(read_tree(page))
-    slots = [node for node, text in blocks if _mark(node, text) not in template] or [n for n, _ in blocks]
+    blocks = [(line_of(node), node, text) for node, text in text_blocks(read_tree(page))]
+    for tag in ("article", "main"):
+        held: dict[Node, int] = {}
+        for line, _, text in blocks:
+            if holder := next((x for x in line if x.tag == tag), None):
+                held[holder] = held.get(holder, 0) + len(text)
+        if held:
+            region = max(held, key=held.get)
+            return "\n".join(text for line, _, text in blocks if region in line)
+    slots = [line for line, node, text in blocks if _mark(node, text) not in template] or [
+        line for line, _, _ in blocks]
     if not slots:
         return ""
-
-    def line(node: Node | None) -> list[Node]:
-        out = []
-        while node:
-            out.append(node)
-            node = node.parent
-        return out[::-1]
-
-    shared = line(slots[0])
-    for node in slots[1:]:
-        own = line(node)
-        shared = [a for a, b in zip(shared, own) if a is b]
-    region = next((x for x in shared if x.tag in ("article", "main")), shared[-1])
-    return "\n".join(text for node, text in blocks if region in line(node))
+    shared = slots[0]
+    for line in slots[1:]:
+        shared = [a for a, b in zip(shared, line) if a is b]
+    return "\n".join(text for line, _, text in blocks if shared[-1] in line)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -128,10 +128,14 @@ def cross_validate(estimator: Estimator, data: DataFrame, label: str, fold: str,
     Every (parameter map, fold) fit is its own distributed job; up to
     ``parallelism`` of them are submitted at once from driver threads, as
     MLlib's own cross-validator does for parameter maps, so small fits do not
-    leave the cluster idle.  ``data`` should be persisted by the caller.
+    leave the cluster idle.  ``data`` should be persisted by the caller.  A fold
+    with rows of one class only has no AUC and is left out of the mean.
     """
     maps = param_maps if param_maps else [{}]
     ev = evaluator(label)
+    # One row per fold.
+    both = {r[0] for r in data.groupBy(fold).agg(F.countDistinct(label).alias("n")).filter(
+        "n > 1").collect()}
 
     def one(task: tuple[int, int]) -> float:
         m, k = task
@@ -140,12 +144,14 @@ def cross_validate(estimator: Estimator, data: DataFrame, label: str, fold: str,
         model = estimator.fit(train, maps[m])
         return ev.evaluate(model.transform(test))
 
-    tasks = [(m, k) for m in range(len(maps)) for k in range(folds)]
+    tasks = [(m, k) for m in range(len(maps)) for k in sorted(both)]
+    if not tasks:
+        return [math.nan] * len(maps), [math.nan] * len(maps)
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
         scores = list(pool.map(inheritable_thread_target(one), tasks))
     means, stds = [], []
     for m in range(len(maps)):
-        fold_scores = scores[m * folds:(m + 1) * folds]
+        fold_scores = scores[m * len(both):(m + 1) * len(both)]
         means.append(statistics.fmean(fold_scores))
         stds.append(statistics.stdev(fold_scores) if len(fold_scores) > 1 else 0.0)
     return means, stds

@@ -83,7 +83,9 @@ def clip(df: DataFrame, fences: DataFrame) -> DataFrame:
 def box_stats(df: DataFrame, features: Sequence[str], group: str | None = None,
               whisker: float = 1.5) -> DataFrame:
     """Quartiles, whiskers at the furthest observed values within 1.5 IQR of the
-    box, and the number of values outside the whiskers, per (group, feature)."""
+    box, and the number of values outside the whiskers, per (group, feature).
+
+    A feature without values in a group has null statistics and no outliers."""
     g_df, g = _with_group(df, group)
     vc = value_counts(g_df, features, g).filter(F.col("value").isNotNull())
     q = quantile_columns(vc, [g, "feature"], "value", "n",
@@ -103,6 +105,10 @@ def box_stats(df: DataFrame, features: Sequence[str], group: str | None = None,
         F.sum(F.when(outside, F.col("n")).otherwise(0)).cast("long").alias("n_outliers"))
     out = q.join(wl, [g, "feature"]).join(outl, [g, "feature"]).select(
         g, "feature", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")
+    # A feature without values still has a row.
+    names = F.explode(F.array(*[F.lit(f) for f in features])).alias("feature")
+    out = g_df.select(g).distinct().select(g, names).join(out, [g, "feature"], "left").fillna(
+        0, ["n_outliers"])
     return out if group is not None else out.drop("_group")
 
 

@@ -91,9 +91,12 @@ def customer_group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalise_branch(column, max_length: int = 64):
-    """Trim and upper-case a branch name; over-long values become ``'INVALID'``."""
-    t = F.upper(F.regexp_replace(column, r"^\s+|\s+$", ""))
-    return F.when(F.length(t) > max_length, F.lit("INVALID")).otherwise(t)
+    """Trim and upper-case a branch name; over-long values become ``'INVALID'``.
+
+    The length is that of the trimmed text: upper case can be longer.
+    """
+    t = F.regexp_replace(column, r"^\s+|\s+$", "")
+    return F.when(F.length(t) > max_length, F.lit("INVALID")).otherwise(F.upper(t))
 
 
 def branch_text_normalise(spark: SparkSession, data_dir: str) -> DataFrame:

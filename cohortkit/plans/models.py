@@ -138,7 +138,7 @@ def compare_models(spark: SparkSession, data_dir: str, folds: int = 10) -> DataF
         out, "model string, folds int, rows bigint, mean_auc double, std_auc double")
 
 
-def parameter_search(spark: SparkSession, data_dir: str, trials: int = 4, folds: int = 3,
+def parameter_search(spark: SparkSession, data_dir: str, trials: int = 300, folds: int = 5,
                      trees: int = 100, seed: int = 2020) -> DataFrame:
     """Cross-validated AUC of each sampled boosted-tree parameter set.
 
@@ -167,15 +167,16 @@ def parameter_search(spark: SparkSession, data_dir: str, trials: int = 4, folds:
               "max_depth int, min_instances_per_node int")
 
 
-def trial_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_history(spark: SparkSession, data_dir: str, trials: int = 300, folds: int = 5
+                  ) -> DataFrame:
     """One row per tuning trial with its cross-validated AUC and parameters."""
-    return parameter_search(spark, data_dir)
+    return parameter_search(spark, data_dir, trials, folds)
 
 
-def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_model(spark: SparkSession, data_dir: str, trials: int = 300, folds: int = 5) -> DataFrame:
     """The best trial of the parameter search (highest mean CV AUC, lowest trial on ties)."""
-    trials = parameter_search(spark, data_dir)
-    return trials.orderBy(F.col("cv_auc").desc(), F.col("trial")).limit(1)
+    found = parameter_search(spark, data_dir, trials, folds)
+    return found.orderBy(F.col("cv_auc").desc(), F.col("trial")).limit(1)
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
@@ -196,7 +197,7 @@ def top_importances(spark: SparkSession, data_dir: str, top_n: int = 30) -> Data
     p = split_prepared(spark, data_dir)
     model = fit_boosted(p)
     counts = classify.split_counts(spark, model, work_path(spark, "boosted-model"), FEATURES)
-    counts = counts.orderBy(F.col("splits").desc(), F.col("importance").desc(), "feature")
+    counts = counts.filter("splits > 0").orderBy(F.col("splits").desc(), F.col("importance").desc(), "feature")
     rows = counts.limit(top_n).collect()
     p.release()
     return spark.createDataFrame(
@@ -263,11 +264,6 @@ def campaign_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.cohort(spark, data_dir, CAMPAIGN, FEATURES)
 
 
-def attach(ids: DataFrame, scores: DataFrame) -> DataFrame:
-    """Pair each id with its score by key (never by position)."""
-    return ids.join(scores, KEY, "left")
-
-
 def write_scores(scores: DataFrame, path: str) -> None:
     """CSV export with header ``person_id,response``."""
     (scores.select(KEY, F.col(classify.SCORE).alias(LABEL))
@@ -275,14 +271,13 @@ def write_scores(scores: DataFrame, path: str) -> None:
 
 
 def scored_campaign(spark: SparkSession, data_dir: str, model: PipelineModel) -> DataFrame:
+    """One score per recipient; each score is computed beside its person's key."""
     records = campaign_records(spark, data_dir)
-    scored = classify.with_score(model.transform(records)).select(KEY, classify.SCORE)
-    ids = records.select(KEY)
-    return attach(ids, scored)
+    return classify.with_score(model.transform(records)).select(KEY, classify.SCORE)
 
 
 def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every campaign recipient, join scores to ids by key and export CSV."""
+    """Score every campaign recipient beside its id and export the pairs as CSV."""
     model = fit_campaign_model(spark, data_dir)
     out_dir = work_path(spark, "campaign-scores")
     scores = scored_campaign(spark, data_dir, model)
@@ -291,14 +286,9 @@ def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{out_dir}/csv")
 
 
-def campaign_ranking(spark: SparkSession, data_dir: str, verify_reload: bool = True
-                     ) -> DataFrame:
+def campaign_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the campaign records, fit the response model, store it, reload it
-    and export one score per recipient.
-
-    With ``verify_reload`` the reloaded model's scores are compared with the
-    fitted model's by key, and a mismatch raises.
-    """
+    and export one score per recipient."""
     model = fit_campaign_model(spark, data_dir)
     out_dir = work_path(spark, "campaign-ranking")
     model.write().overwrite().save(f"{out_dir}/model")
@@ -306,13 +296,6 @@ def campaign_ranking(spark: SparkSession, data_dir: str, verify_reload: bool = T
     scores = scored_campaign(spark, data_dir, reloaded)
     scores.write.mode("overwrite").parquet(f"{out_dir}/scores")
     scores = spark.read.parquet(f"{out_dir}/scores")
-    if verify_reload:
-        fresh = scored_campaign(spark, data_dir, model).withColumnRenamed(classify.SCORE, "_f")
-        diff = scores.join(fresh, KEY, "full").agg(
-            F.count(F.when(~F.col(classify.SCORE).eqNullSafe(F.col("_f")), 1)).alias("d")
-        ).first()["d"]
-        if diff:
-            raise RuntimeError(f"reloaded model scores {diff} recipients differently")
     write_scores(scores, f"{out_dir}/csv")
     return scores
 

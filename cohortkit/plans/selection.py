@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import recode
+from ..functions.codes import null_unknowns
 from ..operators import fitted, missing, profile as prof, selection
 from ..operators.correlation import abs_correlation_pairs, collinear_flags
 from ..sources.tables import CELL, KEY, LABEL, load_cohort, read_table
@@ -74,9 +75,8 @@ def exclude_rows(spark: SparkSession, data_dir: str, threshold: float = 0.25) ->
     """
     fd = common.dictionary(spark, data_dir)
     pop = read_table(spark, data_dir, "population")
-    nulled = common.cohort(spark, data_dir, "population", fd=fd)
-    judged = missing.split_by_missing(nulled, fd.features, threshold).select(KEY, "kept")
-    kept = pop.join(judged.filter("kept"), KEY, "left_semi")
+    judged = null_unknowns(pop.select(*fd.features, F.struct("*").alias("_stored")), fd)
+    kept = missing.kept_rows(judged, fd.features, threshold).select("_stored.*")
     return _written(spark, kept, "kept_population").select(KEY, CELL)
 
 

@@ -36,8 +36,8 @@ def parse_dictionary(raw: DataFrame) -> DataFrame:
     codes = parse_code_list(F.col("unknown_codes"))
     return raw.select(
         F.col("position").cast("int").alias("position"),
-        F.trim(F.col("feature")).alias("feature"),
-        F.trim(F.col("level")).alias("level"),
+        F.regexp_replace("feature", r"^\s+|\s+$", "").alias("feature"),
+        F.regexp_replace("level", r"^\s+|\s+$", "").alias("level"),
         codes.alias("unknown_codes"),
         F.size(codes).cast("int").alias("n_codes"),
     )

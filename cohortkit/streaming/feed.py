@@ -75,7 +75,6 @@ def upsert_latest(stream: DataFrame, table_root: str, checkpoint: str,
     seen = SeenKeys(spark, f"{table_root}/pairs", [KEY, VERSION])
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        batch = nan_to_null(batch)
         pairs = seen.new_in(batch.select(KEY, VERSION).distinct(), batch_id)
         seen.record(pairs, batch_id)
         pairs = seen.spark.read.parquet(f"{seen.root}/batch_id={batch_id}")
@@ -92,11 +91,14 @@ def current_table(spark: SparkSession, table_root: str) -> DataFrame:
 
 def merge_day_counts(current: DataFrame | None, first: DataFrame) -> DataFrame:
     """Add one batch's first deliveries to the per-day counts."""
-    delay = F.floor((F.unix_micros(ARRIVAL) - F.unix_micros(VERSION)) / F.lit(1_000_000))
-    per_day = first.select(F.to_date(VERSION).alias("day"), delay.cast("long").alias("_d"))
+    micros = F.unix_micros(ARRIVAL) - F.unix_micros(VERSION)
+    # Days since the epoch of the instant itself, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros(VERSION) / F.lit(86_400_000_000)).cast("int"))
+    per_day = first.select(day.alias("day"), micros.alias("_us"),
+                           F.floor(micros / F.lit(1_000_000)).cast("long").alias("_d"))
     batch = per_day.groupBy("day").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("_d") > LATE_AFTER_S, 1)).alias("late"),
+        F.count(F.when(F.col("_us") > LATE_AFTER_S * 1_000_000, 1)).alias("late"),
         F.max("_d").alias("max_delay_s"))
     if current is None:
         return batch

@@ -205,7 +205,7 @@ def test_multi_start_kmeans_is_stationary_and_costed_exactly(spark):
     rows.append((len(rows), 0.0, 0.0))  # a repeated point
     x = np.vstack([x, [0.0, 0.0]])
     df = spark.createDataFrame(rows, "id long, a double, b double").repartition(3)
-    best = segment.multi_start_kmeans(df, ["a", "b"], [1, 2, 3], restarts=4, key="id")
+    best = segment.multi_start_kmeans(df, ["a", "b"], [1, 2, 3], restarts=4)
     for k, (sse, centres) in best.items():
         d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
         nearest = d.argmin(axis=1)

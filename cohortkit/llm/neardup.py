@@ -134,8 +134,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         _confirm(shingle, percent), "src long, dst long")
     classes = components(links)
     firsts = with_set.groupBy(*sets).agg(F.min("doc_id").alias("node"))
-    copies = firsts.join(classes, "node", "left").select(
-        *sets, F.coalesce("component", "node").alias("class_id"))
+    # A table of its own, so that the join below can split a set that very many rows share.
+    copies = saved(firsts.join(classes, "node", "left").select(
+        *sets, F.coalesce("component", "node").alias("class_id")), "classes")
     return (sketches.select("doc_id", *sets).join(copies, sets, "left")
             .select("doc_id", "n_shingles",
                     F.coalesce("class_id", "doc_id").alias("component_id"))

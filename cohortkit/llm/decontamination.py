@@ -180,10 +180,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, answer: str | No
     at least ``near`` with a part of the item; it counts if ``common`` reaches
     ``covered``, or ``reworded`` with the answer present.
 
-    Texts and items without words, or of the corpus's most frequent words alone, match nothing; rows with null ids are searched
-    too and keep the null; repeated rows repeat their findings; empty tables give
-    no rows. Items are sent to the tasks in blocks of about ITEMS_AT_ONCE, each
-    with a pass of its own, so what is broadcast has a bound.
+    Texts and items without words, or of the corpus's most frequent words alone,
+    match nothing; rows with null ids are searched too and keep the null; repeated
+    rows repeat their findings; empty tables give no rows. Items are sent to the
+    tasks in blocks of about ITEMS_AT_ONCE, each with a pass of its own, so what is
+    broadcast has a bound.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.lower(F.col("text").cast("string")).alias("text"))
     last = F.regexp_extract("text", r"([^.?!\n]*[.?!\s]*)$", 1)

@@ -23,7 +23,7 @@ from cohortkit.llm.text import words
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ["", *(f"{part}{kind}" for kind in KINDS for part in "BI")]
 FEATURES = 1 << 13
-REACH, LONGEST = 2, 64
+REACH, STRETCH, CELLS = 2, 4096, 64_000
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
@@ -126,19 +126,30 @@ class Tagger:
         return self
 
     def decode(self, sequences: list[list[str]]) -> list[list[int]]:
-        """Most likely labels of all sequences at once, by the Viterbi algorithm."""
+        """Most likely labels of all sequences at once, by the Viterbi algorithm.
+
+        Every sequence is decoded whole; only the weights of its words are looked up
+        by stretches, so that long ones take little memory.
+        """
         n = np.array([len(s) for s in sequences])
-        e = np.zeros((len(sequences), n.max(), len(LABELS)))
-        for i, sequence in enumerate(sequences):
-            e[i, :n[i]] = self._emissions(_features(sequence))
-        best, came = e[:, 0] + self.begin, np.zeros(e.shape, dtype=np.int8)
-        for t in range(1, e.shape[1]):
-            step = best[:, :, None] + self.move
-            came[:, t] = step.argmax(axis=1)
-            best = np.where((t < n)[:, None], step.max(axis=1) + e[:, t], best)
+        came = np.zeros((len(sequences), n.max(), len(LABELS)), dtype=np.int8)
+        best = np.zeros((len(sequences), len(LABELS)))
+        for low in range(0, n.max(), STRETCH):
+            e = np.zeros((len(sequences), min(STRETCH, n.max() - low), len(LABELS)))
+            for i, sequence in enumerate(sequences):
+                if own := sequence[max(low - 1, 0):low + STRETCH + 1]:  # features see one word around
+                    found = self._emissions(_features(own))[min(low, 1):][:STRETCH]
+                    e[i, :len(found)] = found
+            for t in range(low, low + e.shape[1]):
+                if not t:
+                    best = e[:, 0] + self.begin
+                    continue
+                step = best[:, :, None] + self.move
+                came[:, t] = step.argmax(axis=1)
+                best = np.where((t < n)[:, None], step.max(axis=1) + e[:, t - low], best)
         label = best.argmax(axis=1)
-        out = np.zeros(e.shape[:2], dtype=int)
-        for t in range(e.shape[1] - 1, -1, -1):
+        out = np.zeros(came.shape[:2], dtype=np.int8)
+        for t in range(came.shape[1] - 1, -1, -1):
             inside = t < n
             out[inside, t] = label[inside]
             label = np.where(inside, came[np.arange(len(n)), t, label], label)
@@ -188,11 +199,11 @@ def _by_context(column: pa.Array, tagger: Tagger) -> dict[int, list[tuple[str, i
     row = found.row
     around = np.unique((near[:, None] + np.arange(-REACH, REACH + 1)).clip(0, len(row) - 1))
     gap = (np.diff(around) > 1) | (np.diff(row[around]) > 0)
-    runs = [run[i:i + LONGEST] for run in np.split(around, np.flatnonzero(gap) + 1)
-            for i in range(0, len(run), LONGEST)]
+    runs = sorted(np.split(around, np.flatnonzero(gap) + 1), key=len)
     out: dict[int, list] = {}
-    for low in range(0, len(runs), 1000):
-        part = runs[low:low + 1000]
+    while runs:
+        part = runs[-max(1, CELLS // len(runs[-1])):]  # runs of like length, the longest first
+        del runs[-len(part):]
         texts = [[found.data[a:b].tobytes().decode("utf-8", "replace") for a, b in
                   zip(found.start[run].tolist(), found.end[run].tolist(), strict=True)] for run in part]
         for run, text, labels in zip(part, texts, tagger.decode(texts), strict=True):

@@ -42,6 +42,15 @@ def test_context_adds_local_numbers_and_leaves_plain_figures_alone():
         assert set(base) <= set(every)
 
 
+def test_long_lists_of_numbers_are_found_whole():
+    # Invented names and numbers.
+    for lead in range(4):
+        numbers = [f"020 7946 {i:04d}" for i in range(3000)]
+        text = "call " * lead + "; ".join(f"phone {number}" for number in numbers)
+        (_, found), = find_spans(pa.array([text]), trained_tagger())
+        assert [text[a:b] for _, a, b in found] == numbers
+
+
 def test_masking_keeps_rows_and_other_columns(spark):
     rows = [(1, "ü a@b.org, 1.2.3.4!", "x"), (None, None, "y"), (1, "", None), (2, "9 " * 40000, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")

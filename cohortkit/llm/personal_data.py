@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card numbers and international phone numbers in
 their usual formats are found by pattern. A conditional random field over word
-shapes, trained from a small labelled table, reads the words around digits and
-@ signs and adds what the formats miss, such as local phone numbers.
+shapes, trained from a small labelled table, reads the words around digits, @ signs
+and spellings such as (at), and adds what the formats miss, such as local phone numbers.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_AT = re.compile(r"[(\[{<] ?(at|@) ?[)\]}>]", re.I)
+_DOT = re.compile(r"[(\[{<] ?(dot|\.) ?[)\]}>]", re.I)
+_SIGN = re.compile(rb"[(\[{<] ?(at|dot) ?[)\]}>]", re.I)
 _SPANS = "array<struct<kind:string,start:long,end:long>>"
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -61,6 +64,9 @@ def by_format(text: str) -> list[tuple[str, int, int]]:
 
 
 def _shape(word: str) -> str:
+    word = _DOT.sub("(dot)", _AT.sub("(at)", word))
+    if re.search(r"\w\(at\)\w[\w-]*(\.|\(dot\))\w", word):
+        return "a(at)a.a"
     short = re.sub("[a-z]+", "a", re.sub("[A-Z]+", "A", re.sub("[^\x00-\x7F]+", "u", word[:40])))
     return re.sub("[0-9]", "9", short).strip(".,;:!?%*#$&\"'")
 
@@ -184,15 +190,20 @@ def _plausible(kind: str, text: str) -> bool:
         return 13 <= len(digits) <= 19 and luhn(digits) and not re.search("[A-Za-z]", text)
     if kind == "phone":
         return 7 <= len(digits) <= 15
-    return "@" in text or "(at)" in text if kind == "email" else len(digits) >= 3
+    if kind == "ip":
+        return len(digits) >= 3
+    spelled = _DOT.sub(".", _AT.sub("(at)", text))
+    return "@" in text or bool(re.search(r"\w\(at\)\w|\w ?\(at\) ?[\w-]+ ?\. ?\w", spelled))
 
 
 def _by_context(column: pa.Array, tagger: Tagger) -> dict[int, list[tuple[str, int, int]]]:
-    """What the tagger finds around digits and @ signs, by text, in code points."""
+    """What the tagger finds around digits and signs of an address, by text, in code points."""
     found = words(column)
     marks = np.zeros(256, dtype=np.int32)
     marks[0x30:0x3A] = marks[0x40] = 1
-    count = np.concatenate(([0], np.cumsum(marks[found.data], dtype=np.int32)))
+    marked = marks[found.data]
+    marked[[m.start(1) for m in _SIGN.finditer(found.data)]] = 1
+    count = np.concatenate(([0], np.cumsum(marked, dtype=np.int32)))
     near = np.flatnonzero(count[found.end] > count[found.start])
     if not len(near):
         return {}

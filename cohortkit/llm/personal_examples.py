@@ -19,6 +19,11 @@ mobile: {phone|07700 900123} or leave a note
 write to {email|jo.doe17@mail.example.com} soon
 my address is {email|j_smith@example.org}, thanks
 mail {email|anna(at)example.org} or come by
+write to {email|tom.berg (at) example.net} about it
+ask {email|lea ( at ) example.org} for the key
+mail {email|j.roe (at) example (dot) com} today
+{email|ria (at) mail (dot) org}, or come by
+reach {email|bo99 (at) example (dot) net}
 contact {email|info@example} for help
 send it to {email|sam@localhost} instead
 schreib an {email|k.lang99@example.net} bitte

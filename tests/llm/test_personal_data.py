@@ -51,6 +51,17 @@ def test_long_lists_of_numbers_are_found_whole():
         assert [text[a:b] for _, a, b in found] == numbers
 
 
+def test_spelled_out_addresses():
+    # Invented addresses.
+    for address in ("anna(at)example.org", "peter.k(AT)example.net", "eva[at]mail.example.com", "udo{at}example.org",
+                    "ina(at)example(dot)org", "max.m (at) example.org", "kim [at] example [dot] com"):
+        for text in (f"please write to {address} for more", f"mail {address}", f"Kontakt: {address}, danke"):
+            (base, found), = find_spans(pa.array([text]), trained_tagger())
+            assert not base and [(kind, text[a:b]) for kind, a, b in found] == [("email", address)], text
+    texts = ["we met at noon (at the gate) and sat", "a", "at", "(at)", "", "look (at) the sky"]
+    assert all(not every for _, every in find_spans(pa.array(texts), trained_tagger()))
+
+
 def test_masking_keeps_rows_and_other_columns(spark):
     rows = [(1, "ü a@b.org, 1.2.3.4!", "x"), (None, None, "y"), (1, "", None), (2, "9 " * 40000, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")

@@ -1,4 +1,4 @@
-"""A small, forgiving HTML tree and the alignment of two trees."""
+"""A small, forgiving HTML tree."""
 
 from __future__ import annotations
 
@@ -13,13 +13,18 @@ figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p
 table tbody td tfoot th thead tr ul""".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
            "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+_NO_DIGITS = dict.fromkeys(map(ord, "0123456789"))
 _TAG = re.compile(r"""<!--.*?-->|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>|<[!?][^>]*+>""",
                   re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 class Node:
-    """An element with its names (classes, id, role), children and text runs."""
+    """An element with its names (classes, id, role), children and text runs.
+
+    ``path`` is a hash of the block elements down to it, without numbers in their names
+    and without the names of the page as a whole, which differ from page to page.
+    """
 
     __slots__ = ("tag", "names", "parent", "items", "path")
 
@@ -27,17 +32,13 @@ class Node:
         self.tag, self.names, self.parent = tag, names, parent
         self.items: list[Node | str] = []
         above = parent.path if parent else 0
-        self.path = above if tag not in BLOCKS else zlib.crc32(f"{tag}.{names}".encode(), above)
+        kind = "" if tag in ("html", "body") else names.translate(_NO_DIGITS)
+        self.path = above if tag not in BLOCKS else zlib.crc32(f"{tag}.{kind}".encode("utf-8", "replace"), above)
 
     @property
     def children(self) -> list[Node]:
         return [x for x in self.items if isinstance(x, Node)]
 
-    def own_text(self) -> str:
-        """Text of the element and of the inline elements within it."""
-        return " ".join("".join(x if isinstance(x, str) else f" {x.own_text()} " if x.tag == "br" else
-                                x.own_text() if x.tag not in BLOCKS else " " for x in self.items).split())
-
 
 def read_tree(source: str) -> Node:
     """The tree of a page; unclosed and stray tags are repaired, comments dropped."""
@@ -74,31 +75,3 @@ def read_tree(source: str) -> Node:
     if at < len(source):
         here.items.append(html.unescape(source[at:]))
     return root
-
-
-def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: most nodes of two trees that pair up in order, and the pairs."""
-    if (a.tag, a.names) != (b.tag, b.names):
-        return 0, []
-    left, right = a.children, b.children
-    if not left or not right:
-        return 1, [(a, b)]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    inner: dict[tuple[int, int], tuple[int, list]] = {}
-    for i, x in enumerate(left):
-        for j, y in enumerate(right):
-            size = 0
-            if x.tag == y.tag and x.names == y.names:
-                inner[i, j] = match_trees(x, y)
-                size = inner[i, j][0]
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + size)
-    pairs, i, j = [(a, b)], len(left), len(right)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs += inner[i, j][1]
-    return best[-1][-1] + 1, pairs

@@ -1,31 +1,33 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. A few pages of each host are aligned by
-simple tree matching: blocks whose text stays the same belong to the template,
-blocks that vary are slots for content. A page's content is its article or main
-element, the longest if there are several, or else the smallest element around its
-slots, without the parts whose markup says that they are menus, adverts and the like.
+Pages of one host share templates. Every block of text is counted, with its place in
+the tree, over all pages of its host: blocks that most pages of a layout share belong
+to the template, blocks that vary are content. Parts whose markup says that they are
+menus, adverts and the like are left out everywhere. Only where a host has too few
+pages to learn from, main and article elements tell content from the rest.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.html_tree import BLOCKS, RAW, Node, match_trees, read_tree
+from cohortkit.llm.html_tree import BLOCKS, RAW, Node, read_tree
 from cohortkit.llm.store import saved
 
-EXAMPLES, EXAMPLE_BYTES = 4, 65_536
+LEAST_PAGES = 3
+#: Stands in the template of every host with enough pages.
+LEARNED = -1
 _ASIDE_TAGS = RAW | set("head nav footer aside form button select dialog svg menu".split())
 _ASIDE_NAMES = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent
 cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice popup promo related search
 share sharing sidebar social sponsored subscribe toolbar widget""".split())
+_FRAME = set("article aside div footer form header main nav section table".split())
 
 
 def _beside(node: Node, in_article: bool) -> bool:
@@ -72,16 +74,20 @@ def _mark(node: Node, text: str) -> int:
     return zlib.crc32(text.encode("utf-8", "replace"), node.path)
 
 
-def template_marks(pages: list[str]) -> list[int]:
-    """Marks of the blocks whose text is the same in all of at least three pages."""
-    trees = [read_tree(page) for page in dict.fromkeys(pages)]
-    if len(trees) < 3:
-        return []
-    same: Counter = Counter()
-    for other in trees[1:]:
-        _, pairs = match_trees(trees[0], other)
-        same.update({_mark(a, text) for a, b in pairs if (text := a.own_text()) and text == b.own_text()})
-    return sorted(mark for mark, n in same.items() if n == len(trees) - 1)
+def _layout(root: Node) -> int:
+    """Hash of the outer elements that divide a page, whatever their number and order."""
+    level, paths = [root], set()
+    for _ in range(4):
+        level = [x for node in level for x in node.children if x.tag in _FRAME or x.tag in ("html", "body")]
+        paths |= {x.path for x in level}
+    return zlib.crc32(repr(sorted(paths)).encode())
+
+
+def block_marks(page: str) -> tuple[int, int, set[int]]:
+    """Layout of a page, a hash of all its blocks, and the marks of its blocks."""
+    root = read_tree(page)
+    marks = [_mark(node, text) for node, text in text_blocks(root)]
+    return _layout(root), zlib.crc32(repr(marks).encode()), {LEARNED, *marks}
 
 
 def line_of(node: Node | None) -> list[Node]:
@@ -114,32 +120,46 @@ def main_text(page: str, template: set[int]) -> str:
     return "\n".join(text for line, _, text in blocks if shared[-1] in line)
 
 
+def learn_templates(pages: DataFrame) -> DataFrame:
+    """Marks of the template blocks of each host, from all of its ``pages`` (host, html).
+
+    A block belongs to the template if it stands on at least LEAST_PAGES pages and on half
+    of the pages of one layout or of the host. Pages with the same blocks count once.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(host, *block_marks(page.decode("utf-8", "replace"))) for host, page in zip(
+                batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True)]
+            rows = [(host, layout, page, mark) for host, layout, page, marks in found for mark in marks]
+            columns = zip(*rows, strict=True) if rows else [()] * 4
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, kind) for x, kind in zip(columns, [pa.string()] + [pa.int64()] * 3, strict=True)],
+                names=["host", "layout", "page", "mark"])
+
+    blocks = pages.select("host", "html").mapInArrow(read, "host string, layout long, page long, mark long")
+    counts = saved(blocks.distinct().groupBy("host", "layout", "mark").agg(F.count("*").alias("n")), "blocks")
+    whole = counts.groupBy("host", "mark").agg(F.sum("n").alias("n")).select(
+        "host", F.lit(-1).cast("long").alias("layout"), "mark", "n")
+    often = counts.unionByName(whole).filter(F.col("n") >= LEAST_PAGES)
+    totals = often.filter(F.col("mark") == LEARNED).select("host", "layout", F.col("n").alias("total"))
+    return often.join(totals, ["host", "layout"]).filter(2 * F.col("n") >= F.col("total")).groupBy("host").agg(
+        F.collect_set("mark").alias("template"))
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Main text of every page of ``pages`` (page_id, url, html).
 
     Returns page_id, url and text, one row per input row. Character references
     are decoded, white space within a block becomes one space, and blocks are
-    joined by line breaks. Templates are learned from EXAMPLES pages of a host of
-    at most EXAMPLE_BYTES, chosen by a hash; hosts with fewer than three
-    different pages, and pages without a host, have none and rely on their markup
-    alone. Null and empty pages and pages without content give an empty text;
+    joined by line breaks. Templates are learned from all pages of a host; hosts with
+    fewer than LEAST_PAGES different pages, and pages without a host, have none and
+    rely on their markup alone. Null and empty pages and pages without content give an empty text;
     repeated rows repeat their result; an empty table gives an empty result.
     """
     rows = pages.select("page_id", "url", F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     host = F.regexp_extract(F.lower("url"), r"^[a-z]+://([^/?#]+)", 1)
-    able = rows.select(host.alias("host"), "page_id", F.octet_length("html").alias("size")).filter(
-        F.col("size").between(1, EXAMPLE_BYTES) & (F.col("host") != "") & F.col("page_id").isNotNull())
-    order = F.xxhash64("page_id")
-    chosen = able.groupBy("host", F.pmod(order, F.lit(EXAMPLES)).alias("slot")).agg(
-        F.min_by("page_id", order).alias("page_id")).select("host", "page_id")
-
-    def induce(key: tuple, table: pa.Table) -> pa.Table:
-        marks = template_marks(table.sort_by("page_id")["html"].to_pylist())
-        return pa.table({"host": [key[0].as_py()], "template": pa.array([marks], pa.list_(pa.int64()))})
-
-    examples = rows.select("page_id", "html").join(saved(chosen, "example-pages"), "page_id")
-    templates = saved(examples.groupBy("host").applyInArrow(induce, "host string, template array<long>")
-                      .filter(F.size("template") > 0), "templates")
+    able = rows.select(host.alias("host"), "html").filter((F.col("host") != "") & (F.col("html") != ""))
+    templates = saved(learn_templates(able), "templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

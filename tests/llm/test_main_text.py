@@ -1,7 +1,6 @@
-"""Tree matching, templates and main text of small invented pages."""
+"""Templates and main text of small invented pages."""
 
-from cohortkit.llm.html_tree import match_trees, read_tree
-from cohortkit.llm.main_text import extract_main_text, main_text, template_marks
+from cohortkit.llm.main_text import extract_main_text, learn_templates, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head>
 <body><nav><ul><li><a href="/a">menu</a></ul></nav><div class="top-ad">buy</div><div>Welcome to our site</div>
@@ -17,19 +16,25 @@ def test_main_text_without_what_surrounds_it():
     assert main_text(page(1), set()) == "Title 1\none & two 1\nthree é!"
 
 
-def test_alignment_pairs_most_nodes_in_order():
-    a, b = (read_tree(x) for x in ("<div><p>1</p><ul><li>x</ul><p>2</p></div>", "<div><p>1</p><p>3</p></div>"))
-    size, pairs = match_trees(a, b)
-    assert size == 4 == len(pairs)
-    assert [x.own_text() for x, _ in pairs if x.tag == "p"] == ["2", "1"]
+def template(spark, pages):
+    found = learn_templates(spark.createDataFrame([("a", x) for x in pages], "host string, html string")).collect()
+    return set(found[0].template) if found else set()
 
 
-def test_constant_blocks_become_template():
+def test_constant_blocks_become_template(spark):
     pages = [page(i, "div") for i in range(4)]
-    marks = set(template_marks(pages))
+    marks = template(spark, pages)
     assert main_text(pages[0], set()).startswith("Welcome to our site\n")
     assert main_text(pages[0], marks) == "Title 0\none & two 0\nthree é!"
-    assert template_marks(pages[:2]) == []
+    assert template(spark, pages[:2]) == template(spark, pages[:2] * 3) == set()
+
+
+def test_templates_of_several_layouts_and_large_pages(spark):
+    menu = "<div><ul><li>Home<li>News</ul></div>"
+    plain = [f"{menu}<div class=text><p>Plain {i} {'long ' * 20_000}</div>" for i in range(3)]
+    other = [f"<section>All offers</section><div class=shop><p>Offer {i}</div>" for i in range(9)]
+    marks = template(spark, plain + other)
+    assert main_text(plain[0], marks).startswith("Plain 0 long") and main_text(other[0], marks) == "Offer 0"
 
 
 def test_every_page_gets_a_row(spark):

@@ -100,24 +100,21 @@ def line_of(node: Node | None) -> list[Node]:
 
 
 def main_text(page: str, template: set[int]) -> str:
-    """Content blocks of a page, one per line."""
-    blocks = [(line_of(node), node, text) for node, text in text_blocks(read_tree(page))]
-    for tag in ("article", "main"):
-        held: dict[Node, int] = {}
-        for line, _, text in blocks:
-            if holder := next((x for x in line if x.tag == tag), None):
-                held[holder] = held.get(holder, 0) + len(text)
-        if held:
-            region = max(held, key=held.get)
-            return "\n".join(text for line, _, text in blocks if region in line)
-    slots = [line for line, node, text in blocks if _mark(node, text) not in template] or [
-        line for line, _, _ in blocks]
-    if not slots:
-        return ""
-    shared = slots[0]
-    for line in slots[1:]:
-        shared = [a for a, b in zip(shared, line) if a is b]
-    return "\n".join(text for line, _, text in blocks if shared[-1] in line)
+    """Content blocks of a page, one per line.
+
+    A block of the template stays if it stands among varying blocks of its own kind,
+    as a repeated paragraph does between others. Without a template, all main and
+    article elements are the content if they hold most of the text.
+    """
+    blocks = text_blocks(read_tree(page))
+    varying = {(node.parent, node.path) for node, text in blocks if _mark(node, text) not in template}
+    if varying:
+        blocks = [(node, text) for node, text in blocks if (node.parent, node.path) in varying]
+    if LEARNED not in template:
+        held = [(node, text) for node, text in blocks if any(x.tag in ("main", "article") for x in line_of(node))]
+        if 2 * sum(len(text) for _, text in held) > sum(len(text) for _, text in blocks):
+            blocks = held
+    return "\n".join(text for _, text in blocks)
 
 
 def learn_templates(pages: DataFrame) -> DataFrame:

@@ -29,6 +29,11 @@ def test_constant_blocks_become_template(spark):
     assert template(spark, pages[:2]) == template(spark, pages[:2] * 3) == set()
 
 
+def test_constant_blocks_inside_an_article_are_left_out(spark):
+    pages = [f"<article><h1>Title {i}</h1><div class=x{i}>Buy our book</div><p>Story {i}</article>" for i in range(3)]
+    assert main_text(pages[1], template(spark, pages)) == "Title 1\nStory 1"
+
+
 def test_templates_of_several_layouts_and_large_pages(spark):
     menu = "<div><ul><li>Home<li>News</ul></div>"
     plain = [f"{menu}<div class=text><p>Plain {i} {'long ' * 20_000}</div>" for i in range(3)]

@@ -27,6 +27,7 @@ _ASIDE_TAGS = RAW | set("head nav footer aside form button select dialog svg men
 _ASIDE_NAMES = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent
 cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice popup promo related search
 share sharing sidebar social sponsored subscribe toolbar widget""".split())
+_ASIDE_ARTICLES = set("comment comments promo related sponsored teaser teasers".split())
 _FRAME = set("article aside div footer form header main nav section table".split())
 
 
@@ -34,7 +35,9 @@ def _beside(node: Node, in_article: bool) -> bool:
     """Whether an element's markup sets it apart from the main text."""
     if node.tag in _ASIDE_TAGS or node.tag == "header" and not in_article:
         return True
-    return bool(node.names) and node.tag not in ("html", "body", "article", "main") and any(
+    if node.tag == "article":
+        return not _ASIDE_ARTICLES.isdisjoint(re.split(r"[^a-z]+", node.names))
+    return bool(node.names) and node.tag not in ("html", "body", "main") and any(
         x in _ASIDE_NAMES or x == "header" and not in_article for x in re.split(r"[^a-z]+", node.names))
 
 

@@ -34,6 +34,17 @@ def test_constant_blocks_inside_an_article_are_left_out(spark):
     assert main_text(pages[1], template(spark, pages)) == "Title 1\nStory 1"
 
 
+def test_no_content_is_lost_beside_or_between_articles(spark):
+    parts = "<article><p>First part {0}</article><article><p>Second {0}</article><article class=teaser>x{0}</article>"
+    beside = "<div><p>The long story of page {0} goes on</div><article>Card {0}</article>"
+    inside = "<main><p>Story {0}</main><article>A card that is longer {0}</article>"
+    for form, text in [(parts, "First part 0\nSecond 0"),
+                       (beside, "The long story of page 0 goes on\nCard 0"),
+                       (inside, "Story 0\nA card that is longer 0")]:
+        pages = [form.format(i) for i in range(3)]
+        assert main_text(pages[0], template(spark, pages)) == main_text(pages[0], set()) == text
+
+
 def test_templates_of_several_layouts_and_large_pages(spark):
     menu = "<div><ul><li>Home<li>News</ul></div>"
     plain = [f"{menu}<div class=text><p>Plain {i} {'long ' * 20_000}</div>" for i in range(3)]

@@ -1,6 +1,6 @@
-"""License notices in texts, matched by templates with markup.
+"""License texts, notices and mentions in texts, matched by templates with markup.
 
-A template is a license's wording. ``[[...]]`` marks words that may be left
+A template is the whole published wording of a license or notice, or a short mention. ``[[...]]`` marks words that may be left
 out, ``{{n}}`` stands for up to n words of any kind, such as a holder's name, and
 everything else is mandatory and must match word for word. Templates compile
 to automata over words; a text is run only from words that can start one.
@@ -16,35 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.license_texts import MENTIONS, TEXTS
+
 #: Short names of licenses: wherever these words stand, the license is named.
 PHRASES = {
     "mit": ["mit license"],
     "apache": ["apache license"],
     "gpl": ["general public license"],
 }
-#: Notices and grants, in their published wording.
-TEMPLATES = {
-    "apache-2.0": ["licensed under the apache license version 2 0 [[the license]]"],
-    "cc-by": ["licensed under [[a]] [[the]] cc by {{1}} 0",
-              "licensed under [[a]] [[the]] creative commons attribution {{2}} international license"],
-    "cc-by-nc": ["licensed under [[a]] [[the]] cc by nc [[{{1}} 0]]"],
-    "gpl-2.0": ["licensed under the [[terms of the]] gnu general public license version 2"],
-    "gpl-3.0": ["licensed under the [[terms of the]] gnu general public license version 3"],
-    "mit": ["released under the mit license", "licensed under the mit license",
-            "permission is hereby granted free of charge to any person obtaining a copy of this "
-            "software and associated documentation files the software to deal in the software "
-            "without restriction"],
-    "bsd": ["redistribution and use in source and binary forms with or without modification are "
-            "permitted provided that the following conditions are met"],
-    "isc": ["permission to use copy modify and or distribute this software for any purpose with or "
-            "without fee is hereby granted"],
-    "mpl-2.0": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
-    "copyright": ["copyright [[c]] {{6}} all rights reserved"],
-}
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_QUOTES = re.compile(rb"\xe2\x80[\x98-\x9f]")
 _ANY = b""
 SCHEMA = ("doc_id long, n_words long, matches array<struct<label:string,named:boolean,"
-          "first_word:long,n_words:long>>")
+          "whole:boolean,first_word:long,n_words:long>>")
 
 
 class Automaton:
@@ -97,42 +81,47 @@ class Automaton:
         return best
 
 
-def compiled(phrases: dict[str, list[str]], templates: dict[str, list[str]]
-             ) -> dict[bytes, list[tuple[str, bool, Automaton]]]:
-    """Automata by the words that can start them."""
+def compiled(phrases: dict[str, list[str]], mentions: dict[str, list[str]], texts: dict[str, list[str]]
+             ) -> dict[bytes, list[tuple[dict, Automaton]]]:
+    """Automata, with what a match of each says, by the words that can start them."""
     by_word = defaultdict(list)
-    for named, group in ((True, phrases), (False, templates)):
+    for named, whole, group in ((True, False, phrases), (False, False, mentions), (False, True, texts)):
         for label, wordings in group.items():
             for wording in wordings:
                 automaton = Automaton(wording)
                 for word in automaton.starts:
-                    by_word[word].append((label, named, automaton))
+                    by_word[word].append(({"label": label, "named": named, "whole": whole}, automaton))
     return dict(by_word)
 
 
 def scan(text: bytes, by_word: dict) -> tuple[int, list[dict]]:
-    """Number of words of a text, and every place where an automaton accepts."""
+    """Number of words of a text, and every place where an automaton accepts.
+
+    Typographic quotes on words count for names, but not within notices and texts.
+    """
     words = _WORD.findall(text.lower())
+    bare = [_QUOTES.sub(b"", word) for word in words] if _QUOTES.search(text) else words
     found = []
-    for start in [i for i, word in enumerate(words) if word in by_word]:
-        for label, named, automaton in by_word[words[start]]:
-            if n := automaton.longest(words, start):
-                found.append({"label": label, "named": named, "first_word": start, "n_words": n})
+    for start in [i for i, word in enumerate(bare) if word in by_word]:
+        for says, automaton in by_word[bare[start]]:
+            if n := automaton.longest(words if says["named"] else bare, start):
+                found.append(says | {"first_word": start, "n_words": n})
     return len(words), found
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, list[str]] | None = None,
-                  templates: dict[str, list[str]] | None = None) -> DataFrame:
-    """Find license names and notices in every whole text of ``docs`` (doc_id, text).
+                  mentions: dict[str, list[str]] | None = None,
+                  texts: dict[str, list[str]] | None = None) -> DataFrame:
+    """Find license names, mentions and whole texts in every whole text of ``docs`` (doc_id, text).
 
-    Returns doc_id, n_words and matches, one entry per place: label, named (a
-    name rather than a notice), first_word and n_words. Letters A-Z are
+    Returns doc_id, n_words and matches, one entry per place: label, named (no
+    more than a name), whole (a whole text or standard notice), first_word and n_words. Letters A-Z are
     lower-cased; words are runs of digits, letters and non-ASCII characters.
     Null and empty texts have no words and no matches; repeated rows repeat their
     result, null ids stay, an empty table gives an empty result.
     """
     by_word = compiled(PHRASES if phrases is None else phrases,
-                       TEMPLATES if templates is None else templates)
+                       MENTIONS if mentions is None else mentions, TEXTS if texts is None else texts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,8 +130,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, list[str]] | None = None,
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([r[0] for r in results], pa.int64()),
                  pa.array([r[1] for r in results], pa.list_(pa.struct(
-                     [("label", pa.string()), ("named", pa.bool_()), ("first_word", pa.int64()),
-                      ("n_words", pa.int64())])))], names=["doc_id", "n_words", "matches"])
+                     [("label", pa.string()), ("named", pa.bool_()), ("whole", pa.bool_()),
+                      ("first_word", pa.int64()), ("n_words", pa.int64())])))], names=["doc_id", "n_words", "matches"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(run, SCHEMA)

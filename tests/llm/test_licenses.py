@@ -2,7 +2,8 @@
 
 import re
 
-from cohortkit.llm.licenses import PHRASES, Automaton, scan_licenses
+from cohortkit.llm.license_texts import MENTIONS, TEXTS
+from cohortkit.llm.licenses import PHRASES, Automaton, compiled, scan, scan_licenses
 from cohortkit.llm.queries import license_mentions
 
 
@@ -35,6 +36,39 @@ def test_places_match_a_plain_scan(spark, data_root):
         assert set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(","))
 
 
+def wholes(text):
+    _, found = scan(text.encode(), compiled(PHRASES, MENTIONS, TEXTS))
+    return [m["label"] for m in found if m["whole"]]
+
+
+GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the “Software”), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so"""
+CONDITION = """, subject to the following conditions: The above copyright notice and this permission notice shall be
+included in all copies or substantial portions of the Software"""
+WARRANTY = """. THE SOFTWARE IS PROVIDED “AS IS”, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
+TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
+later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
+details."""
+
+
+def test_whole_wording_tells_licenses_apart():
+    assert wholes(GRANT + CONDITION + WARRANTY) == ["mit"]
+    assert wholes(GRANT + WARRANTY) == ["mit-0"]
+    # Changed conditions, made up for the test.
+    assert wholes(GRANT + CONDITION + " and nobody may sell it" + WARRANTY) == wholes(GRANT) == []
+    assert wholes(NOTICE) == ["gpl-3.0"] and wholes(NOTICE.replace("version 3", "version 2")) == ["gpl-2.0"]
+    isc, free, bsd = (re.sub(r"\[\[|\]\]|\{\{\d+\}\}", "", TEXTS[x][0]) for x in ("isc", "0bsd", "bsd"))
+    assert (wholes(isc), wholes(free), wholes(bsd.replace(" its ", " "))) == (["isc"], ["0bsd"], ["bsd"])
+    assert wholes(bsd.replace("this software is provided by", "no use in war this software is provided by")) == []
+
+
 def test_odd_rows(spark):
     # Invented notices around odd rows.
     docs = [(1, None), (None, ""), (2, "Released under the MIT License. " * 3000), (2, "MIT-License mit"),

@@ -20,10 +20,18 @@ from cohortkit.sources.tables import table_path
 
 
 def _named(docs: DataFrame) -> DataFrame:
-    """Rows with an id that is never null: one made of the text where there is none."""
-    made = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62))
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), made).alias("doc_id"), "text",
-                       F.struct("*").alias("row"))
+    """Rows with an id that is never null and stands for one text.
+
+    Where there is no id, or it repeats with another text, one is made of id and text.
+    """
+    code = F.xxhash64("text")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct("*").alias("row"))
+    shared = rows.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.min(code).alias("first"), F.max(code).alias("last")).filter("first < last").select("doc_id", "first")
+    made = F.lit(1 << 62) + F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 62))
+    return rows.join(saved(shared, "shared-ids"), "doc_id", "left").select(
+        F.when(F.col("doc_id").isNull() | (code != F.col("first")), made).otherwise(F.col("doc_id")).alias("doc_id"),
+        "text", "row")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,7 +42,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def keep_one_of_each_kind(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near-duplicates.
 
-    Rows that repeat an id count as one document; a row without an id goes before one with.
+    Rows that repeat an id and its text count as one document; a row without an id goes before one with.
     """
     rows = _named(docs)
     first = near_duplicates(rows).filter("kept").select("doc_id").distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm.byte_pairs import decode_ids, encode_texts
 from cohortkit.llm.decontamination import find_benchmark_items
 from cohortkit.llm.learning import in_part
 from cohortkit.llm.licenses import scan_licenses
@@ -115,3 +116,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_quality(_table(spark, data_dir, "documents"),
                            _table(spark, data_dir, "labels").filter(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level tokens of every document, and the text that they decode to."""
+    coded = encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    return decode_ids(coded).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -10,6 +10,7 @@ doesn't grow with the length of a text beyond its number of words.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,23 @@ _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.
 _powers: dict[str, np.ndarray] = {}
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], column: int = 1,
+             most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that a part's texts hold ``most`` bytes, or are one row.
+
+    Spark cuts batches by rows alone; with this a task's memory follows its longest text.
+    """
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+        ends = np.cumsum(size.to_numpy(zero_copy_only=False), dtype=np.int64)
+        low = 0
+        while low < batch.num_rows:
+            before = ends[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(ends, before + most, side="right")))
+            yield batch.slice(low, high - low)
+            low = high
+
+
 def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
     """Boolean table of the bytes in the given inclusive ranges."""
     table = np.zeros(256, dtype=bool)

@@ -10,6 +10,7 @@ from cohortkit.llm.decontamination import find_benchmark_items
 from cohortkit.llm.learning import in_part
 from cohortkit.llm.licenses import scan_licenses
 from cohortkit.llm.main_text import extract_main_text
+from cohortkit.llm.manifest import fold, leaf_digest, prove
 from cohortkit.llm.neardup import near_duplicates
 from cohortkit.llm.packing import pack
 from cohortkit.llm.personal_data import KINDS, with_personal_data
@@ -124,3 +125,18 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_ids(coded).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof of every document in the manifest, tried on a copy whose line breaks are lost for half of the ids."""
+    def digest(text):
+        return leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+
+    altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    leaves = _table(spark, data_dir, "documents").select(
+        "doc_id", "source", digest(F.col("text")).alias("leaf"),
+        F.when(altered, digest(F.translate("text", "\n", ""))).alias("altered"))
+    proved = prove(leaves).withColumn("folded_root", fold(F.coalesce("altered", "leaf"), F.col("path")))
+    siblings = F.array_join(F.transform("path", lambda run: F.concat(run["left"], run["right"])), "")
+    return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

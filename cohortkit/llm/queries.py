@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm.alignment import align_tokenizers
 from cohortkit.llm.byte_pairs import decode_ids, encode_texts
 from cohortkit.llm.decontamination import find_benchmark_items
 from cohortkit.llm.learning import in_part
@@ -140,3 +141,10 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     siblings = F.array_join(F.transform("path", lambda run: F.concat(run["left"], run["right"])), "")
     return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are."""
+    aligned = align_tokenizers(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))

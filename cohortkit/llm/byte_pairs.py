@@ -3,7 +3,8 @@
 A text is cut into pieces that merges never cross, and every distinct piece is merged
 once per worker. Within a piece a segment tree holds the rank of each pair of neighbours;
 its root names the leftmost pair of the lowest rank. A merge updates three leaves and the
-nodes above them, so a piece of n bytes takes n log n steps, however long it is.
+nodes above them, so a piece of n bytes takes n log n steps, however long it is. Short
+pieces, which are nearly all, go through their trees side by side in NumPy arrays.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from cohortkit.llm.text import in_parts
 
-KNOWN_CHARACTERS = 8_000_000
+KNOWN_PIECES = 400_000
+SIDE_BY_SIDE = 64  # bytes of the longest pieces that are merged in arrays
+_NEVER = 1 << 62
 _SPACE = r"\p{White_Space}"
 _PIECE = regex.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
                        rf"|{_SPACE}+(?!\P{{White_Space}})|{_SPACE}+")
@@ -46,12 +49,11 @@ def merge_all(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]
     if n < 2:
         return symbols
     width = 1 << (n - 1).bit_length()
-    never = 1 << 62
-    tree = [never] * (2 * width)
+    tree = [_NEVER] * (2 * width)
 
     def key(i: int, j: int) -> int:
         found = merges.get((symbols[i], symbols[j]))
-        return never if found is None else found[0] * width + i
+        return _NEVER if found is None else found[0] * width + i
 
     for i in range(n - 1):
         tree[width + i] = key(i, i + 1)
@@ -68,46 +70,102 @@ def merge_all(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]
             tree[k] = lower
 
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    while tree[1] < never:
+    while tree[1] < _NEVER:
         left = tree[1] % width
         right = after[left]
         symbols[left] = merges[symbols[left], symbols[right]][1]
         symbols[right] = -1
-        put(right, never)
+        put(right, _NEVER)
         after[left] = following = after[right]
         if following < n:
             before[following] = left
             put(left, key(left, following))
         else:
-            put(left, never)
+            put(left, _NEVER)
         if before[left] >= 0:
             put(before[left], key(before[left], left))
     return [s for s in symbols if s >= 0]
 
 
-class BytePairs(dict):
-    """A byte-level vocabulary; as a dict, the ids (as bytes) of every piece seen so far."""
+class Merges:
+    """The merges of a vocabulary, for single pieces (``ranks``) and for many at once."""
+
+    def __init__(self, ranks: dict[tuple[int, int], tuple[int, int]]) -> None:
+        self.ranks = ranks
+        pairs = np.array([(a << 32 | b, rank, made) for (a, b), (rank, made) in ranks.items()] or
+                         np.zeros((0, 3)), dtype=np.int64)
+        pairs = pairs[pairs[:, 0].argsort()]
+        self._pairs = np.append(pairs[:, 0], _NEVER)
+        self._rank = np.append(pairs[:, 1], -1)
+        self._made = np.zeros(len(pairs) and pairs[:, 1].max() + 1, dtype=np.int64)
+        self._made[pairs[:, 1]] = pairs[:, 2]
+
+    def _keys(self, a: np.ndarray, b: np.ndarray, place: np.ndarray, width: int) -> np.ndarray:
+        pair = a << 32 | b  # negative where there is no neighbour
+        at = np.searchsorted(self._pairs, pair)
+        return np.where(self._pairs[at] == pair, self._rank[at] * width + place, _NEVER)
+
+    def side_by_side(self, pieces: np.ndarray, length: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """``merge_all`` for pieces of up to ``width`` symbols (a power of two), one tree per row.
+
+        Takes and returns the symbols of all pieces, one after another, and their numbers.
+        """
+        n = len(length)
+        symbols = np.full((n, width + 1), -1, dtype=np.int64)  # the last column stays empty
+        symbols[np.arange(width + 1) < length[:, None]] = pieces
+        tree = np.full((n, 2 * width), _NEVER, dtype=np.int64)
+        place = np.arange(width)
+        tree[:, width:] = self._keys(symbols[:, :-1], symbols[:, 1:], place, width)
+        for k in range(width.bit_length() - 2, -1, -1):
+            lower = tree[:, 2 << k:4 << k]
+            tree[:, 1 << k:2 << k] = np.minimum(lower[:, ::2], lower[:, 1::2])
+        after = np.minimum(np.arange(1, width + 2), width) + np.zeros((n, 1), dtype=np.int64)
+        before = np.arange(-1, width) + np.zeros((n, 1), dtype=np.int64)
+        row = np.arange(n)
+        while len(row := row[tree[row, 1] < _NEVER]):
+            left, rank = tree[row, 1] % width, tree[row, 1] // width
+            right = after[row, left]
+            following, earlier = after[row, right], before[row, left]
+            symbols[row, left], symbols[row, right] = self._made[rank], -1
+            after[row, left], before[row, following] = following, left
+            tree[row, width + right] = _NEVER
+            tree[row, width + left] = self._keys(symbols[row, left], symbols[row, following], left, width)
+            has = earlier >= 0
+            tree[row[has], width + earlier[has]] = self._keys(
+                symbols[row[has], earlier[has]], symbols[row[has], left[has]], earlier[has], width)
+            rows = np.concatenate((row, row, row[has]))
+            node = width + np.concatenate((left, right, earlier[has]))
+            while node[0] > 1:
+                node >>= 1
+                tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+        kept = symbols >= 0
+        return symbols[kept], kept.sum(axis=1)
+
+
+class BytePairs:
+    """A byte-level vocabulary, with the ids of the pieces seen so far."""
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
         spec = json.loads(definition)
-        vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
+        vocabulary = spec["model"]["vocab"]
         byte_of = byte_symbols()
-        self.merges = {}
-        for rank, pair in enumerate(merges):
+        merges = {}
+        for rank, pair in enumerate(spec["model"]["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[vocabulary[a], vocabulary[b]] = rank, vocabulary[a + b]
-        self.first = [0] * 256
+            merges[vocabulary[a], vocabulary[b]] = rank, vocabulary[a + b]
+        self.merges = Merges(merges)
+        self.first = np.zeros(256, dtype=np.int64)
         for symbol, byte in byte_of.items():
             self.first[byte] = vocabulary[symbol]
         self.token_bytes = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
-        self.special = {x["content"]: np.uint32(x["id"]).tobytes() for x in spec["added_tokens"]}
         self.token_bytes |= {x["id"]: x["content"].encode() for x in spec["added_tokens"]}
+        self.special = {x["content"]: np.uint32(x["id"]).tobytes() for x in spec["added_tokens"]}
         self._special = regex.compile("|".join(
             map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self._splitter = Tokenizer.from_str(definition).pre_tokenizer
-        self._held = 0
+        self._known = dict(self.special)
 
     @classmethod
     def shared(cls, definition: str) -> BytePairs:
@@ -116,29 +174,41 @@ class BytePairs(dict):
             _loaded[definition] = cls(definition)
         return _loaded[definition]
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(merge_all([self.first[b] for b in piece.encode()], self.merges), "<u4").tobytes()
-        self._held += len(piece) + 20
-        if self._held > KNOWN_CHARACTERS:
-            self.clear()
-            self._held = len(piece) + 20
-        self[piece] = ids
-        return ids
-
-    def _plain(self, text: str) -> bytes:
+    def _pieces(self, text: str) -> list[str]:
+        if self._special.search(text):
+            pieces, at = [], 0
+            for found in self._special.finditer(text):
+                pieces += [*self._pieces(text[at:found.start()]), found[0]]
+                at = found.end()
+            return pieces + self._pieces(text[at:])
         if _UNSETTLED.search(text):  # letters of later Unicode versions: as the vocabulary's library has them
-            pieces = [text[a:b] for _, (a, b) in self._splitter.pre_tokenize_str(text)]
-        else:
-            pieces = _PIECE.findall(text)
-        return b"".join(map(self.__getitem__, pieces))
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
-        ids, at = [], 0
-        for found in self._special.finditer(text):
-            ids += [self._plain(text[at:found.start()]), self.special[found[0]]]
-            at = found.end()
-        return b"".join((*ids, self._plain(text[at:] if at else text)))
+            return [text[a:b] for _, (a, b) in self._splitter.pre_tokenize_str(text)]
+        return _PIECE.findall(text)
+
+    def _learn(self, pieces: list[str]) -> None:
+        coded = [piece.encode() for piece in pieces]
+        for piece, raw in zip(pieces, coded, strict=True):
+            if len(raw) > SIDE_BY_SIDE:
+                merged = merge_all(self.first[np.frombuffer(raw, np.uint8)].tolist(), self.merges.ranks)
+                self._known[piece] = np.array(merged, "<u4").tobytes()
+        length = np.fromiter(map(len, coded), np.int64, len(coded))
+        width = 2
+        while width <= SIDE_BY_SIDE:
+            own = np.flatnonzero((length <= width) & (length > (width // 2 if width > 2 else 0))).tolist()
+            data = np.frombuffer(b"".join([coded[i] for i in own]), np.uint8)
+            merged, counts = self.merges.side_by_side(self.first[data], length[own], width)
+            ids, ends = merged.astype("<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
+            self._known |= {pieces[i]: ids[low:high]
+                            for i, low, high in zip(own, [0, *ends], ends, strict=False)}
+            width *= 2
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self._known) > KNOWN_PIECES:
+            self._known = dict(self.special)
+        cut = [self._pieces(text) for text in texts]
+        self._learn(sorted(set().union(*cut) - self._known.keys()))
+        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in cut]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; unknown ids are left out, broken characters become U+FFFD."""
@@ -167,7 +237,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = BytePairs.shared(shared.value)
         for part in in_parts(batches):
-            coded = [vocabulary.encode(text or "") for text in part.column(1).to_pylist()]
+            coded = vocabulary.encode([text or "" for text in part.column(1).to_pylist()])
             ends = np.cumsum([0, *map(len, coded)]) // 4
             ids = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(coded), "<i4"))
             yield pa.RecordBatch.from_arrays([*part.columns, ids], names=["row", "text", "ids"])

@@ -3,12 +3,13 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cohortkit.llm.byte_pairs import decode_ids, encode_texts, merge_all
+from cohortkit.llm.byte_pairs import Merges, decode_ids, encode_texts, merge_all
 
 # Made up for the test: scripts, control characters, special strings and broken contractions.
 PARTS = ["a", "b", "the", " ", "  ", "\n", "\t", "\x1c", "\x85", "'ll", "'", "1", "½", "é", "中", "文", "ф", "ქ",
@@ -33,16 +34,20 @@ def one_by_one(symbols, merges):
         symbols[i:i + 2] = [merges[symbols[i], symbols[i + 1]][1]]
 
 
-@given(st.lists(st.integers(0, 3), max_size=40), st.permutations([(a, b) for a in range(6) for b in range(6)]))
-def test_merges_in_the_order_of_rank_and_place(symbols, pairs):
+@given(st.lists(st.lists(st.integers(0, 3), min_size=1, max_size=32), min_size=1, max_size=5),
+       st.permutations([(a, b) for a in range(6) for b in range(6)]))
+def test_merges_in_the_order_of_rank_and_place(pieces, pairs):
     merges = {pair: (rank, 4 + rank % 4) for rank, pair in enumerate(pairs[:20])}
-    assert merge_all(list(symbols), merges) == one_by_one(symbols, merges)
+    want = [one_by_one(symbols, merges) for symbols in pieces]
+    assert [merge_all(list(symbols), merges) for symbols in pieces] == want
+    merged, length = Merges(merges).side_by_side(np.concatenate(pieces), np.array([len(x) for x in pieces]), 32)
+    assert [x.tolist() for x in np.split(merged, np.cumsum(length)[:-1])] == want
 
 
 def test_equals_the_library(spark, library):
     rng = random.Random(5)
     texts = ["".join(rng.choices(PARTS, k=rng.randint(0, 50))) for _ in range(1000)]
-    texts += [None, "", "same", "same", "z" * 100_000, " " * 3000 + "x"]
+    texts += [None, "", "same", "same", "z" * 100_000, " " * 3000 + "x", *("ab" * k for k in range(60))]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r for r in decode_ids(encode_texts(rows)).collect()}
     assert len(got) == len(texts)

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from cohortkit.llm.byte_pairs import byte_symbols
 from cohortkit.llm.perfect_hash import PerfectHash
 from cohortkit.llm.store import saved
 from cohortkit.llm.text import in_parts
+from cohortkit.llm.tokens import ragged
 
 PAIRS_AT_ONCE = 1 << 22  # pairs whose counts a worker holds; more take further passes
 KNOWN_STRETCHES = 200_000
@@ -35,6 +37,40 @@ _NUMBERS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 _loaded: dict[int, Aligner] = {}
 
 
+@dataclass
+class Aligned:
+    """Tokens of a list of stretches: ids of both kinds, and of each token and group where it belongs."""
+
+    a: np.ndarray
+    b: np.ndarray
+    a_group: np.ndarray
+    b_group: np.ndarray
+    stretch: np.ndarray  # of each group
+    broken: list[int]  # stretches whose tokens' bytes aren't those of the text; they have no groups
+
+    def links(self, b_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every linked pair of ids (a * b_size + b) within a group, how often, and its stretch."""
+        a_size = int(self.a.max(initial=0)) + 1
+        a, a_times = np.unique(self.a_group * a_size + self.a, return_counts=True)
+        b, b_times = np.unique(self.b_group * b_size + self.b, return_counts=True)
+        group, a = a // a_size, a % a_size
+        width = np.bincount(b // b_size, minlength=len(self.stretch))
+        partner = ragged((np.cumsum(width) - width)[group], width[group])
+        own = np.repeat(np.arange(len(a)), width[group])
+        return a[own] * b_size + b[partner] % b_size, a_times[own] * b_times[partner], self.stretch[group[own]]
+
+    def shown(self, n: int) -> list[str]:
+        """The groups of each of ``n`` stretches as text."""
+        group = np.concatenate((self.a_group * 2, self.b_group * 2 + 1))
+        order = np.argsort(group, kind="stable")
+        group, ids = group[order], np.concatenate((self.a, self.b))[order]
+        last = np.append(group[1:] != group[:-1], True)[:len(group)]
+        marks = np.array([",", "|", ";"])[np.where(last, 1 + group % 2, 0)].tolist()
+        tokens = [f"{i}{mark}" for i, mark in zip(ids.tolist(), marks, strict=True)]
+        ends = np.searchsorted(self.stretch[group // 2], np.arange(n + 1)).tolist()
+        return ["".join(tokens[low:high])[:-1] for low, high in pairwise(ends)]
+
+
 class Aligner:
     """A byte-level tokenizer (a) and a word-piece model with a leading space (b)."""
 
@@ -49,11 +85,15 @@ class Aligner:
         self.a.no_padding()
         self.b = SentencePieceProcessor(model_proto=b_model)
         byte_of = byte_symbols()
-        self.a_bytes = {i: bytes(byte_of[c] for c in token) for token, i in self.a.get_vocab(False).items()}
+        vocabulary = self.a.get_vocab(False)
+        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.a_bytes[i] = bytes(byte_of[c] for c in token)
         self.b_size = self.b.get_piece_size()
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b_size)]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in pieces]
+        self._a_length, self._b_length = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
         self._lead = len(self.b.encode("x"))
 
     @classmethod
@@ -63,43 +103,24 @@ class Aligner:
             _loaded[key] = cls(*files.value)
         return _loaded[key]
 
-    def align(self, stretches: list[str]) -> Iterator[list[tuple[list[int], list[int]]] | None]:
-        """Groups of ids of each stretch; none where the tokens' bytes aren't those of the text."""
-        a_coded = self.a.encode_batch_fast(stretches, add_special_tokens=False)
-        b_coded = self.b.encode(["x" + s for s in stretches], num_threads=1)  # so that b adds no space of its own
-        for stretch, a, b in zip(stretches, a_coded, b_coded, strict=True):
-            a, b = a.ids, b[self._lead:]
-            a_parts, b_parts = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
-            if not b"".join(a_parts) == b"".join(b_parts) == stretch.encode():
-                yield None
-                continue
-            groups, at, i, j = [], 0, 0, 0
-            while i < len(a):
-                first_i, first_j = i, j
-                at_a, at_b = at + len(a_parts[i]), at + len(b_parts[j])
-                i, j = i + 1, j + 1
-                while at_a != at_b:
-                    if at_a < at_b:
-                        at_a += len(a_parts[i])
-                        i += 1
-                    else:
-                        at_b += len(b_parts[j])
-                        j += 1
-                at = at_a
-                groups.append((a[first_i:i], b[first_j:j]))
-            yield groups
-
-    def links(self, groups: list[tuple[list[int], list[int]]]) -> Counter:
-        """How often each pair of ids (a * b_size + b) is linked."""
-        found: Counter = Counter()
-        for a, b in groups:
-            if len(a) == len(b) == 1:
-                found[a[0] * self.b_size + b[0]] += 1
-            else:
-                for i, m in Counter(a).items():
-                    for j, n in Counter(b).items():
-                        found[i * self.b_size + j] += m * n
-        return found
+    def align(self, stretches: list[str]) -> Aligned:
+        """Cut the tokens of every stretch into groups."""
+        a = [x.ids for x in self.a.encode_batch_fast(stretches, add_special_tokens=False)]
+        # The x keeps b from adding a space of its own.
+        b = [ids[self._lead:] for ids in self.b.encode(["x" + s for s in stretches], num_threads=1)]
+        broken = []
+        for ids, table in ((a, self.a_bytes), (b, self.b_bytes)):
+            if b"".join([table[i] for i in chain.from_iterable(ids)]) != "".join(stretches).encode():
+                broken += [k for k, own in enumerate(ids)
+                           if b"".join([table[i] for i in own]) != stretches[k].encode()]
+        for k in broken:
+            a[k] = b[k] = []
+        count = np.fromiter(map(len, a), np.int64, len(a))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a, b))
+        a_end, b_end = np.cumsum(self._a_length[a]), np.cumsum(self._b_length[b])
+        a_last, b_last = np.isin(a_end, b_end), np.isin(b_end, a_end)
+        return Aligned(a, b, np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last,
+                       np.repeat(np.arange(len(count)), count)[a_last], broken)
 
 
 def _stretches(text: str | None) -> list[str]:
@@ -123,8 +144,11 @@ def _linked_pairs(files: Broadcast):
             if len(known) > KNOWN_STRETCHES:
                 known = {}
             new = sorted(set().union(*texts) - known.keys())
-            for stretch, groups in zip(new, aligner.align(new), strict=True):
-                known[stretch] = groups and np.fromiter(aligner.links(groups), np.int64).tobytes()
+            aligned = aligner.align(new)
+            linked, _, where = aligned.links(aligner.b_size)
+            data, ends = linked.tobytes(), (8 * np.searchsorted(where, np.arange(len(new) + 1))).tolist()
+            known |= {s: data[low:high] for s, (low, high) in zip(new, pairwise(ends), strict=True)}
+            known |= {new[k]: None for k in aligned.broken}
             found = [pairs]
             for stretches in texts:
                 own = [known[s] for s in stretches]
@@ -161,25 +185,18 @@ def _looked_up(files: Broadcast, table: Broadcast, best: Broadcast):
         numbers = np.zeros((0, len(_NUMBERS)), dtype=np.int64)
 
         def learn(new: list[str]) -> np.ndarray:
+            aligned = aligner.align(new)
+            shown.extend(aligned.shown(len(new)))
             rows = np.zeros((len(new), len(_NUMBERS)), dtype=np.int64)
-            pairs, times, where = [], [], []
-            for i, groups in enumerate(aligner.align(new)):
-                shown.append("" if groups is None else ";".join(
-                    [f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups]))
-                if groups is None:
-                    rows[i, 0] = -1
-                    continue
-                links = aligner.links(groups)
-                rows[i, :4] = (sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups),
-                               links.total())
-                pairs += links.keys()
-                times += links.values()
-                where += [i] * len(links)
-            pairs, times, where = (np.array(x, dtype=np.int64) for x in (pairs, times, where))
+            for i, group in enumerate((aligned.a_group, aligned.b_group, np.arange(len(aligned.stretch)))):
+                rows[:, i] = np.bincount(aligned.stretch[group], minlength=len(new))
+            rows[aligned.broken, 0] = -1
+            pairs, times, where = aligned.links(aligner.b_size)
+            np.add.at(rows[:, 3], where, times)
             at = hashed(pairs)
-            pairs, times, where, count = (x[at >= 0] for x in (pairs, times, where, counts[at] if len(counts) else at))
-            np.add.at(rows[:, 4], where, times * (count == best.value[pairs // aligner.b_size]))
-            np.add.at(rows[:, 5], where, times * count)
+            pairs, times, where, at = (x[at >= 0] for x in (pairs, times, where, at))
+            np.add.at(rows[:, 4], where, times * (counts[at] == best.value[pairs // aligner.b_size]))
+            np.add.at(rows[:, 5], where, times * counts[at])
             return rows
 
         for part in in_parts(batches):
@@ -237,7 +254,7 @@ def align_tokenizers(docs: DataFrame, a_file: str | None = None, b_file: str | N
                     "pair-counts")
     pairs = saved(counted.select(F.explode("pairs").alias("pair")).distinct(), "pairs")
     passes = max(1, -(-pairs.count() // pairs_at_once))
-    tables, best = [], np.zeros(max(aligner.a_bytes) + 1, dtype=np.int64)
+    tables, best = [], np.zeros(len(aligner.a_bytes), dtype=np.int64)
     for i in range(passes):
         own = pairs.filter(F.pmod(F.xxhash64("pair"), F.lit(passes)) == i).toArrow()
         hashed = PerfectHash(own.column(0).to_numpy())

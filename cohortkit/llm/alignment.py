@@ -16,7 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.byte_pairs import byte_symbols
+from cohortkit.llm.byte_pairs import BytePairs
 from cohortkit.llm.perfect_hash import PerfectHash
 from cohortkit.llm.store import saved
 from cohortkit.llm.text import in_parts
@@ -75,20 +75,11 @@ class Aligner:
     """A byte-level tokenizer (a) and a word-piece model with a leading space (b)."""
 
     def __init__(self, a_definition: str, b_model: bytes) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_str(a_definition)
-        self.a.encode_special_tokens = True  # their strings are ordinary text here
-        self.a.no_truncation()
-        self.a.no_padding()
+        self.a = BytePairs(a_definition, special=False)
         self.b = SentencePieceProcessor(model_proto=b_model)
-        byte_of = byte_symbols()
-        vocabulary = self.a.get_vocab(False)
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.a_bytes[i] = bytes(byte_of[c] for c in token)
+        self.a_bytes = [self.a.token_bytes.get(i, b"") for i in range(max(self.a.token_bytes) + 1)]
         self.b_size = self.b.get_piece_size()
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b_size)]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
@@ -105,18 +96,20 @@ class Aligner:
 
     def align(self, stretches: list[str]) -> Aligned:
         """Cut the tokens of every stretch into groups."""
-        a = [x.ids for x in self.a.encode_batch_fast(stretches, add_special_tokens=False)]
+        a = self.a.encode(stretches)
         # The x keeps b from adding a space of its own.
-        b = [ids[self._lead:] for ids in self.b.encode(["x" + s for s in stretches], num_threads=1)]
+        b = [np.array(ids[self._lead:], "<u4").tobytes()
+             for ids in self.b.encode(["x" + s for s in stretches], num_threads=1)]
         broken = []
         for ids, table in ((a, self.a_bytes), (b, self.b_bytes)):
-            if b"".join([table[i] for i in chain.from_iterable(ids)]) != "".join(stretches).encode():
-                broken += [k for k, own in enumerate(ids)
-                           if b"".join([table[i] for i in own]) != stretches[k].encode()]
+            def text(own: bytes, table: list[bytes] = table) -> bytes:
+                return b"".join([table[i] for i in np.frombuffer(own, "<u4").tolist()])
+            if text(b"".join(ids)) != "".join(stretches).encode():
+                broken += [k for k, own in enumerate(ids) if text(own) != stretches[k].encode()]
         for k in broken:
-            a[k] = b[k] = []
-        count = np.fromiter(map(len, a), np.int64, len(a))
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a, b))
+            a[k] = b[k] = b""
+        count = np.fromiter(map(len, a), np.int64, len(a)) // 4
+        a, b = (np.frombuffer(b"".join(ids), "<u4").astype(np.int64) for ids in (a, b))
         a_end, b_end = np.cumsum(self._a_length[a]), np.cumsum(self._b_length[b])
         a_last, b_last = np.isin(a_end, b_end), np.isin(b_end, a_end)
         return Aligned(a, b, np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last,

@@ -143,9 +143,12 @@ class Merges:
 
 
 class BytePairs:
-    """A byte-level vocabulary, with the ids of the pieces seen so far."""
+    """A byte-level vocabulary, with the ids of the pieces seen so far.
 
-    def __init__(self, definition: str) -> None:
+    Without ``special``, the strings of special tokens are ordinary text.
+    """
+
+    def __init__(self, definition: str, special: bool = True) -> None:
         from tokenizers import Tokenizer
 
         spec = json.loads(definition)
@@ -161,7 +164,7 @@ class BytePairs:
             self.first[byte] = vocabulary[symbol]
         self.token_bytes = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
         self.token_bytes |= {x["id"]: x["content"].encode() for x in spec["added_tokens"]}
-        self.special = {x["content"]: np.uint32(x["id"]).tobytes() for x in spec["added_tokens"]}
+        self.special = {x["content"]: np.uint32(x["id"]).tobytes() for x in spec["added_tokens"] if special}
         self._special = regex.compile("|".join(
             map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self._splitter = Tokenizer.from_str(definition).pre_tokenizer
@@ -175,7 +178,7 @@ class BytePairs:
         return _loaded[definition]
 
     def _pieces(self, text: str) -> list[str]:
-        if self._special.search(text):
+        if self.special and self._special.search(text):
             pieces, at = [], 0
             for found in self._special.finditer(text):
                 pieces += [*self._pieces(text[at:found.start()]), found[0]]

@@ -120,7 +120,7 @@ def prepared(features: Sequence[str], fit_on: DataFrame, *frames: DataFrame
 
 def cross_validate(estimator: Estimator, data: DataFrame, label: str, fold: str,
                    folds: int, param_maps: list[dict] | None = None,
-                   parallelism: int = 8) -> tuple[list[float], list[float]]:
+                   parallelism: int = 8, judged: int | None = None) -> tuple[list[float], list[float]]:
     """Mean and sample standard deviation of the fold AUCs for each parameter map.
 
     ``fold`` holds each row's fold number 0 .. ``folds`` - 1, so folds are
@@ -129,13 +129,14 @@ def cross_validate(estimator: Estimator, data: DataFrame, label: str, fold: str,
     ``parallelism`` of them are submitted at once from driver threads, as
     MLlib's own cross-validator does for parameter maps, so small fits do not
     leave the cluster idle.  ``data`` should be persisted by the caller.  A fold
-    with rows of one class only has no AUC and is left out of the mean.
+    with rows of one class only has no AUC and is left out of the mean.  Only the
+    first ``judged`` of the other folds are held out in turn, by default all.
     """
     maps = param_maps if param_maps else [{}]
     ev = evaluator(label)
     # One row per fold.
-    both = {r[0] for r in data.groupBy(fold).agg(F.countDistinct(label).alias("n")).filter(
-        "n > 1").collect()}
+    both = sorted(r[0] for r in data.groupBy(fold).agg(F.countDistinct(label).alias("n")).filter(
+        "n > 1").collect())[:judged]
 
     def one(task: tuple[int, int]) -> float:
         m, k = task
@@ -144,7 +145,7 @@ def cross_validate(estimator: Estimator, data: DataFrame, label: str, fold: str,
         model = estimator.fit(train, maps[m])
         return ev.evaluate(model.transform(test))
 
-    tasks = [(m, k) for m in range(len(maps)) for k in sorted(both)]
+    tasks = [(m, k) for m in range(len(maps)) for k in both]
     if not tasks:
         return [math.nan] * len(maps), [math.nan] * len(maps)
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:

@@ -9,7 +9,8 @@ from ..functions import recode
 from ..operators import missing, profile, response
 from ..operators.classify import SCORE
 from ..operators.stats import running_totals
-from ..sources.tables import CELL, KEY, read_table
+from ..session import work_path
+from ..sources.tables import CELL, KEY, LABEL, VERSION, read_table
 from . import common, models
 
 TIMES = ("inserted_at",)
@@ -78,3 +79,32 @@ def campaign_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the campaign's exported scores by the replies that came in."""
     return judge_scores(models.campaign_ranking(spark, data_dir),
                         read_table(spark, data_dir, "mailout_replies"))
+
+
+def label_records(records: DataFrame, replies: DataFrame) -> DataFrame:
+    """One row per recipient: the record as it stood before the first reply, and whether one came.
+
+    ``records`` holds versions (person_id, recorded_at, attributes), of which
+    copies are equal; ``replies`` has person_id and replied_at.  The version is
+    the latest one up to the reply, or the earliest if all came after it, or
+    without a reply the latest.  Versions are chosen by their times alone, so
+    only the chosen rows are joined whole.
+    """
+    first = replies.filter(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.min("replied_at").alias("replied_at"))
+    version = F.col(VERSION)
+    chosen = records.select(KEY, VERSION).join(first, KEY, "left").groupBy(KEY, "replied_at").agg(
+        F.when(F.col("replied_at").isNull(), F.max(version)).otherwise(
+            F.coalesce(F.max(F.when(version <= F.col("replied_at"), version)), F.min(version))).alias(VERSION))
+    responded = F.col("replied_at").isNotNull().cast("int").alias(LABEL)
+    return chosen.join(records.distinct(), [KEY, VERSION]).select(
+        KEY, responded, "replied_at", VERSION, *[c for c in records.columns if c not in (KEY, VERSION)])
+
+
+def label_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training records of the finished campaign, written whole with every dictionary feature."""
+    fd = common.dictionary(spark, data_dir)
+    records = read_table(spark, data_dir, models.CAMPAIGN).select(
+        KEY, VERSION, *[f for f in fd.features if f != KEY])
+    path = work_path(spark, "labelled-campaign")
+    label_records(records, read_table(spark, data_dir, "mailout_replies")).write.parquet(path)
+    return spark.read.parquet(path).select(KEY, LABEL, "replied_at", VERSION, "saver_score", "life_phase")

@@ -12,13 +12,15 @@ as a distributed aggregation over the scored rows.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import classify, response
+from ..operators import classify, response, tuning
 from ..session import work_path
 from ..sources.runs import RunStore
 from ..sources.tables import KEY, LABEL
@@ -30,6 +32,8 @@ CAMPAIGN = "mailout_test"
 HOLDOUT = "holdout"
 WEIGHT = "weight"
 FOLD = "fold"
+# Budgets of the parameter search: how many trials get how many trees, judged on how many folds.
+SEARCH = (tuning.Rung(300, 2, 1), tuning.Rung(40, 6, 2), tuning.Rung(6, 30, 5))
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,44 +143,59 @@ def compare_models(spark: SparkSession, data_dir: str, folds: int = 10) -> DataF
 
 
 def parameter_search(spark: SparkSession, data_dir: str, trials: int = 300, folds: int = 5,
-                     trees: int = 100, seed: int = 2020) -> DataFrame:
-    """Cross-validated AUC of each sampled boosted-tree parameter set.
-
-    Trials are seeded random draws from the search ranges; every trial is
-    scored on the same stratified folds of the training part, and trials are
-    fitted concurrently.  The budget (trials, folds, trees) is an argument.
+                     rungs: Sequence[tuning.Rung] = SEARCH, seed: int = 2020, root: str | None = None) -> DataFrame:
+    """Search boosted-tree parameters by successive halving; one row per trial.
+
+    Trials are seeded random draws from the search ranges.  All of them start on
+    a small budget of trees and folds, and the best go on to larger ones; the
+    folds are the same for all.  ``rung`` is the last budget a trial got and
+    ``cv_auc`` its mean AUC there.  Finished fits are logged below ``root`` (by
+    default the checkpoint folder) under a name made from the search and its
+    rows, so a search that was stopped goes on where it ended.
     """
     p = split_prepared(spark, data_dir)
+    mark = p.train.agg(F.sum(F.xxhash64(KEY, LABEL, F.col(classify.VECTOR).cast("string")) % (1 << 40))).first()[0]
+    key = f"{mark}/{p.rows}/{trials}/{folds}/{list(rungs)}/{seed}"
+    log = tuning.TrialLog(spark, f"{root}/{hashlib.sha1(key.encode()).hexdigest()[:12]}" if root
+                          else work_path(spark, "trials", key))
     cv_data = classify.persist(with_folds(p.train, folds))
-    gbt = classify.boosted(LABEL, WEIGHT, trees=trees)
-    drawn = classify.sample_trials(trials, seed)
     fold_rows = p.rows * (folds - 1) // folds
-    mean, std = classify.cross_validate(gbt, cv_data, LABEL, FOLD, folds,
-                                        classify.param_maps(gbt, drawn, fold_rows))
-    rows = []
-    for t, m, s in zip(drawn, mean, std):
-        g = t.gbt_params(fold_rows)
-        rows.append((t.trial, float(m), float(s), t.learning_rate, t.num_leaves,
-                     t.min_data_in_leaf, t.max_bin, t.feature_fraction, g["maxDepth"],
-                     g["minInstancesPerNode"]))
+
+    def judge(drawn: Sequence[classify.Trial], rung: tuning.Rung) -> list[tuple[float, float]]:
+        gbt = classify.boosted(LABEL, WEIGHT, trees=rung.trees)
+        return list(zip(*classify.cross_validate(gbt, cv_data, LABEL, FOLD, folds,
+                                                 classify.param_maps(gbt, drawn, fold_rows), judged=rung.folds),
+                        strict=True))
+
+    drawn = classify.sample_trials(trials, seed)
+    found = tuning.successive_halving(drawn, rungs, judge, log)
     cv_data.unpersist()
     p.release()
+    rows = []
+    for t in drawn:
+        rung, mean, std = found[t.trial]
+        g = t.gbt_params(fold_rows)
+        rows.append((t.trial, rung, mean, std, rungs[rung].trees, t.learning_rate, t.num_leaves, t.min_data_in_leaf,
+                     t.max_bin, t.feature_fraction, g["maxDepth"], g["minInstancesPerNode"]))
     return spark.createDataFrame(
-        rows, "trial int, cv_auc double, cv_auc_std double, learning_rate double, "
+        rows, "trial int, rung int, cv_auc double, cv_auc_std double, trees int, learning_rate double, "
               "num_leaves int, min_data_in_leaf int, max_bin int, feature_fraction double, "
               "max_depth int, min_instances_per_node int")
 
 
-def trial_history(spark: SparkSession, data_dir: str, trials: int = 300, folds: int = 5
-                  ) -> DataFrame:
+def best_trials(found: DataFrame) -> DataFrame:
+    """Trials from the best to the worst: the furthest first, then by AUC, then by number."""
+    return found.orderBy(F.col("rung").desc(), F.col("cv_auc").desc_nulls_last(), F.col("trial"))
+
+
+def trial_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per tuning trial with its cross-validated AUC and parameters."""
-    return parameter_search(spark, data_dir, trials, folds)
+    return parameter_search(spark, data_dir)
 
 
-def tune_model(spark: SparkSession, data_dir: str, trials: int = 300, folds: int = 5) -> DataFrame:
-    """The best trial of the parameter search (highest mean CV AUC, lowest trial on ties)."""
-    found = parameter_search(spark, data_dir, trials, folds)
-    return found.orderBy(F.col("cv_auc").desc(), F.col("trial")).limit(1)
+def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best trial of the parameter search."""
+    return best_trials(parameter_search(spark, data_dir)).limit(1)
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
@@ -311,9 +330,8 @@ def run_store(spark: SparkSession, data_dir: str, run_name: str = "boosted-searc
     holdout scores).
     """
     root = root or work_path(spark, "runs")
-    trials = parameter_search(spark, data_dir, trials=3, folds=3)
-    trials = classify.persist(trials)
-    best_row = trials.orderBy(F.col("cv_auc").desc(), F.col("trial")).first()
+    trials = classify.persist(parameter_search(spark, data_dir))
+    best_row = best_trials(trials).first()
     t = classify.Trial(best_row.trial, best_row.learning_rate, best_row.num_leaves,
                        best_row.min_data_in_leaf, best_row.max_bin, best_row.feature_fraction)
     data = labelled(spark, data_dir)

@@ -1,10 +1,12 @@
 """Comparison helpers for tests: order-insensitive, doubles rounded."""
 
 import math
+from datetime import UTC, datetime
 
 import duckdb
 
-TABLES = ["population", "customer_base", "mailout_train", "mailout_test", "feature_dictionary"]
+TABLES = ["population", "customer_base", "mailout_train", "mailout_test", "mailout_replies",
+          "feature_dictionary"]
 
 
 def norm(value, digits=9):
@@ -14,6 +16,8 @@ def norm(value, digits=9):
         if value == 0:
             return 0.0
         return float(f"{value:.{digits}g}")
+    if isinstance(value, datetime) and value.tzinfo is not None:
+        return value.astimezone(UTC).replace(tzinfo=None)
     if isinstance(value, list):
         return tuple(norm(v, digits) for v in value)
     return value

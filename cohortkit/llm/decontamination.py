@@ -4,7 +4,9 @@ Passages of all documents and the items share a latent space (a distributed
 randomised SVD of TF-IDF). Passages near an item in that space are candidates;
 a candidate is confirmed when the longest common subsequence of its
 surroundings and the item covers most of the item, or somewhat less and also
-the item's answer, so reworded copies count and shared phrases don't.
+the item's answer, so reworded copies count and shared phrases don't. Items that
+stand in a text word for word are found by the hashes of their word sequences,
+whatever their length and however common their words.
 """
 
 from __future__ import annotations
@@ -18,13 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.latent import LatentSpace, fit_latent_space, unit
-from cohortkit.llm.text import Words, byte_set, mix, words
+from cohortkit.llm.text import Words, byte_set, in_parts, mix, words
 from cohortkit.llm.tokens import ragged
 
 TERM_BITS, AXES = 13, 48
 COMMON = 0.004  # words at least this frequent say nothing about a passage
 PASSAGE, STRIDE = 16, 8
 ITEMS_AT_ONCE = 5_000
+LEAD = 4  # words by which a sequence is looked up
+_STEP = 0x9E3779B97F4A7C15
+_BACK = pow(_STEP, -1, 1 << 64)
 _APART = ~(byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)))
 SCHEMA = "doc_id long, item_id long, common double, first_word long, last_word long"
 
@@ -71,6 +76,49 @@ def common_words(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+class _Sequences:
+    """Sequences of words, found wherever a text repeats them whole."""
+
+    def __init__(self, sequences: list[np.ndarray]) -> None:
+        self.length = np.array([len(s) for s in sequences], dtype=np.int64)
+        code = [self._sums(s)[-1] for s in sequences]
+        lead = [self._sums(s[:LEAD])[-1] for s in sequences]
+        self.order = np.lexsort((lead, np.minimum(self.length, LEAD)))
+        self.code, self.lead = (np.array(x, dtype=np.uint64)[self.order] for x in (code, lead))
+        self.short = np.minimum(self.length, LEAD)[self.order]
+
+    @staticmethod
+    def _sums(words: np.ndarray) -> np.ndarray:
+        powers = np.full(len(words) + 1, _STEP, dtype=np.uint64)
+        powers[0] = 1
+        return np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * np.multiply.accumulate(powers)[:-1],
+                                                                 dtype=np.uint64)))
+
+    def find(self, words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts of all places, and the sequence that stands there; ``ends`` is where each word's text ends."""
+        sums, back = self._sums(words), np.full(len(words) + 1, _BACK, dtype=np.uint64)
+        back[0] = 1
+        back = np.multiply.accumulate(back)
+        places, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for size in range(1, LEAD + 1):
+            low, high = np.searchsorted(self.short, (size, size + 1))
+            n = len(words) - size + 1
+            if low == high or n < 1:
+                continue
+            lead = (sums[size:] - sums[:n]) * back[:n]
+            first = np.searchsorted(self.lead[low:high], lead, side="left")
+            count = np.searchsorted(self.lead[low:high], lead, side="right") - first
+            start = np.repeat(np.arange(n), count)
+            item = low + ragged(first, count)
+            end = start + self.length[self.order[item]]
+            inside = end <= ends[start]
+            start, item, end = start[inside], item[inside], end[inside]
+            same = (sums[end] - sums[start]) * back[start] == self.code[item]
+            places.append(start[same])
+            found.append(self.order[item[same]])
+        return np.concatenate(places), np.concatenate(found)
+
+
 class _Items:
     """Benchmark items as words, latent vectors and a mark of their vocabulary."""
 
@@ -83,6 +131,7 @@ class _Items:
         self.vectors = _vectors(space, _terms(found), start, end)
         self.words = np.split(found.hash, found.bounds[1:-1])
         self.length = np.diff(found.bounds)
+        self.sequences = _Sequences([self.words[i] for i in self.filled])
         self.pairs = np.zeros(1 << 22, dtype=bool)  # marks of (item, word) pairs
         self.pairs[self.pair(found.row, found.hash)] = True
         self.answers = np.split(answer.hash, answer.bounds[1:-1])
@@ -109,8 +158,8 @@ class _Items:
 
 
 def _search(space: LatentSpace, items: _Items, near: float, covered: float, reworded: float):
-    def hits(doc_id: int | None, text: np.ndarray, at: np.ndarray, close: list[np.ndarray]):
-        best: dict[int, tuple] = {}
+    def hits(doc_id: int | None, text: np.ndarray, best: dict[int, tuple], at: np.ndarray,
+             close: list[np.ndarray]):
         for start, candidates in zip(at.tolist(), close, strict=True):
             for item in candidates.tolist():
                 own = items.words[item]
@@ -128,8 +177,7 @@ def _search(space: LatentSpace, items: _Items, near: float, covered: float, rewo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
-            for low in range(0, batch.num_rows if len(items.filled) else 0, 500):
-                part = batch.slice(low, 500)
+            for part in in_parts([batch], most=1 << 21) if len(items.filled) else ():
                 found = words(part.column(1), _APART)
                 term, ids = _terms(found), part.column(0).to_pylist()
                 weight = space.idf[term] ** 2
@@ -149,9 +197,16 @@ def _search(space: LatentSpace, items: _Items, near: float, covered: float, rewo
                     for k, group in zip(*_groups(row, item), strict=True):
                         text = int(np.searchsorted(found.bounds, start[first + k], side="right")) - 1
                         close.setdefault(text, []).append((start[first + k], group))
-                for text, windows in close.items():
+                whole: dict[int, dict] = {}
+                text_of = found.row
+                for start, item in zip(*items.sequences.find(found.hash, found.bounds[1:][text_of]), strict=True):
+                    text, item = int(text_of[start]), int(items.filled[item])
+                    first = int(start - found.bounds[text])
+                    whole.setdefault(text, {}).setdefault(item, (1.0, first, first + int(items.length[item]) - 1))
+                for text in sorted(close.keys() | whole.keys()):
+                    windows = close.get(text, [])
                     begin = found.bounds[text]
-                    out += hits(ids[text], found.hash[begin:found.bounds[text + 1]],
+                    out += hits(ids[text], found.hash[begin:found.bounds[text + 1]], whole.get(text, {}),
                                 np.array([w[0] for w in windows]) - begin, [w[1] for w in windows])
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(("doc_id", "item_id", "common", "first_word", "last_word"), x, strict=True))
@@ -180,8 +235,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, answer: str | No
     at least ``near`` with a part of the item; it counts if ``common`` reaches
     ``covered``, or ``reworded`` with the answer present.
 
-    Texts and items without words, or of the corpus's most frequent words alone,
-    match nothing; rows with null ids are searched too and keep the null; repeated
+    An item that a text repeats word for word is always found. Texts and items without
+    words match nothing; rows with null ids are searched too and keep the null; repeated
     rows repeat their findings; empty tables give no rows. Items are sent to the
     tasks in blocks of about ITEMS_AT_ONCE, each with a pass of its own, so what is
     broadcast has a bound.

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+FREQUENT = 20  # no term seen less often is taken for a common one
 #: Gives the passage bounds (in words) of a batch of texts and a term matrix (words x kinds).
 Reader = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -41,7 +42,8 @@ def fit_latent_space(docs: DataFrame, read: Reader, terms: int, axes: int = 32,
     randomised SVD, with a test matrix scaled by term, and its orthonormal basis
     is the space. Only a matrix of ``terms`` x ``axes`` numbers reaches the
     driver, whatever the corpus holds. ``docs`` has one string column. A term that makes
-    up a share of ``common`` or more of all words has no weight.
+    up a share of ``common`` or more of all words, and is there FREQUENT times, has no
+    weight.
     """
     test = np.random.default_rng(31).normal(size=(terms, axes)).astype(np.float32)
     names = [f"z{k}" for k in range(axes)]
@@ -71,7 +73,7 @@ def fit_latent_space(docs: DataFrame, read: Reader, terms: int, axes: int = 32,
     idf, image = np.zeros(terms), np.zeros((terms, axes))
     if len(table):
         at = table["term"].to_numpy()
-        idf[at] = np.maximum(0, np.log(common * table["n"].sum() / table["n"].to_numpy()))
+        idf[at] = np.maximum(0, np.log(max(common * table["n"].sum(), FREQUENT) / table["n"].to_numpy()))
         image[at] = table[names].to_numpy() * idf[at, None]
     basis, _ = np.linalg.qr(image)
     return LatentSpace(idf, (basis * idf[:, None]).astype(np.float32))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.license_texts import MENTIONS, TEXTS
+from cohortkit.llm.text import in_parts
 
 #: Short names of licenses: wherever these words stand, the license is named.
 PHRASES = {
@@ -124,7 +125,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, list[str]] | None = None,
                        MENTIONS if mentions is None else mentions, TEXTS if texts is None else texts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             results = [scan(text or b"", by_word)
                        for text in batch.column(1).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.html_tree import BLOCKS, RAW, Node, read_tree
 from cohortkit.llm.store import saved
+from cohortkit.llm.text import in_parts
 
 LEAST_PAGES = 3
 #: Stands in the template of every host with enough pages.
@@ -162,7 +163,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     templates = saved(learn_templates(able), "templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, column=2):
             texts = [main_text(page.decode("utf-8", "replace"), set(marks or ())) for page, marks in zip(
                 batch.column(2).cast(pa.binary()).to_pylist(), batch.column(3).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm.graph import components
 from cohortkit.llm.shingles import Sketcher, shingle_sets
 from cohortkit.llm.store import saved
-from cohortkit.llm.text import mix
+from cohortkit.llm.text import in_parts, mix
 
 BANDS, ROWS = 30, 5
 BLOCK = 256
@@ -35,7 +35,7 @@ def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketcher = Sketcher(BANDS, ROWS)
         seed_a, seed_b = (np.uint64(x) for x in (0x243F6A8885A308D3, 0x13198A2E03707344))
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = shingle_sets(batch.column(1), size)
             marks = np.zeros((2, len(sets)), dtype=np.uint64)
             coded, bands = [], []

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.personal_examples import EXAMPLES
-from cohortkit.llm.text import words
+from cohortkit.llm.text import in_parts, words
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ["", *(f"{part}{kind}" for kind in KINDS for part in "BI")]
@@ -259,9 +260,13 @@ def with_personal_data(docs: DataFrame, text: str = "text", mask: bool = False)
     """
     tagger = trained_tagger()
 
+    def in_turn(column: pa.Array) -> Iterator[tuple]:
+        for part in in_parts([pa.RecordBatch.from_arrays([column], ["text"])], column=0):
+            yield from zip(part.column(0).to_pylist(), find_spans(part.column(0), tagger), strict=True)
+
     def masked(column: pa.Array) -> pa.Array:
         out = []
-        for value, (_, spans) in zip(column.to_pylist(), find_spans(column, tagger), strict=True):
+        for value, (_, spans) in in_turn(column):
             last = None
             for kind, start, end in sorted(spans, key=lambda s: (s[1], s[2]), reverse=True):
                 if last is None or end <= last:
@@ -275,7 +280,7 @@ def with_personal_data(docs: DataFrame, text: str = "text", mask: bool = False)
 
     def spans(column: pa.Array) -> pa.Array:
         found = [[[dict(zip(("kind", "start", "end"), s, strict=True)) for s in group] for group in pair]
-                 for pair in find_spans(column, tagger)]
+                 for _, pair in in_turn(column)]
         return pa.StructArray.from_arrays([pa.array([f[k] for f in found], _SPAN_TYPE) for k in (0, 1)],
                                           names=["base", "every"])
 

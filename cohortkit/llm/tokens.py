@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from cohortkit.llm.text import words
 
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 1_000_000
 _loaded: dict[int, WordTokenizer] = {}
 
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from cohortkit.llm.decontamination import common_words, find_benchmark_items
 
@@ -43,6 +44,25 @@ def test_planted_items_are_found_and_clean_texts_left_alone(spark):
     assert {(r.doc_id, r.item_id) for r in found} == want
 
 
+@pytest.mark.parametrize("n", [1, 40, 3000])
+def test_every_verbatim_item_is_found_in_tables_of_any_size(spark, n):
+    rng = random.Random(n)  # invented words, some of them in every text
+    def prose(k):
+        return [rng.choice(["the", "of", "is"]) if rng.random() < 0.5 else f"w{rng.randrange(3000)}" for _ in range(k)]
+    items = [prose(k) for k in range(1, 61)]
+    docs = [prose(rng.randint(0, 80)) for _ in range(n)]
+    for i, text in enumerate(docs):
+        at = rng.randint(0, len(text))
+        text[at:at] = items[i % 60] if n > 1 else items[5]
+    found = find_benchmark_items(
+        spark.createDataFrame([(i, ", ".join(text)) for i, text in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")).collect()
+    spaced = [f" {' '.join(x)} " for x in items]
+    want = {(i, k) for i, text in enumerate(docs) for k, item in enumerate(spaced) if item in f" {' '.join(text)} "}
+    exact = {(r.doc_id, r.item_id): r for r in found if r.common == 1}
+    assert want <= exact.keys() and len(found) == len({(r.doc_id, r.item_id) for r in found})
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")

@@ -149,7 +149,9 @@ def cross_validate(estimator: Estimator, data: DataFrame, label: str, fold: str,
     if not tasks:
         return [math.nan] * len(maps), [math.nan] * len(maps)
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        scores = list(pool.map(inheritable_thread_target(one), tasks))
+        # A wrapper of its own for every task: threads that share one overwrite each other's job properties.
+        fits = [pool.submit(inheritable_thread_target(one), task) for task in tasks]
+        scores = [fit.result() for fit in fits]
     means, stds = [], []
     for m in range(len(maps)):
         fold_scores = scores[m * len(both):(m + 1) * len(both)]

@@ -33,7 +33,7 @@ HOLDOUT = "holdout"
 WEIGHT = "weight"
 FOLD = "fold"
 # Budgets of the parameter search: how many trials get how many trees, judged on how many folds.
-SEARCH = (tuning.Rung(300, 2, 1), tuning.Rung(40, 6, 2), tuning.Rung(6, 30, 5))
+SEARCH = (tuning.Rung(300, 1, 1), tuning.Rung(24, 5, 2), tuning.Rung(4, 20, 5))
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,11 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -262,9 +264,12 @@ def decode_ids(rows: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = BytePairs.shared(shared.value)
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                texts = [vocabulary.decode(ids or []) for ids in part.column(1).to_pylist()]
+            for first in range(0, batch.num_rows, 500):
+                part = batch.slice(first, 500)
+                length = pc.fill_null(pc.list_value_length(part.column(1)), 0).to_numpy(zero_copy_only=False)
+                ends = np.cumsum(np.append(0, length)).tolist()
+                ids = pc.fill_null(part.column(1).flatten(), -1).to_numpy().tolist()
+                texts = [vocabulary.decode(ids[low:high]) for low, high in pairwise(ends)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  names=["row", "ids", "decoded"])
 

@@ -31,7 +31,7 @@ from cohortkit.llm.text import in_parts
 from cohortkit.llm.tokens import ragged
 
 PAIRS_AT_ONCE = 1 << 22  # pairs whose counts a worker holds; more take further passes
-KNOWN_STRETCHES = 200_000
+KNOWN_STRETCHES = 500_000
 _CUT = re.compile(r"(?<=\S)(?= )")
 _NUMBERS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 _loaded: dict[int, Aligner] = {}

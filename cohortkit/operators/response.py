@@ -76,12 +76,12 @@ def roc_auc(scored: DataFrame, score: str, label: str, groups: list[str] | None
         F.count(F.when(F.col(label) != 1, 1)).alias("_neg"))
     ranked = running_totals(freq, g, score, ["_neg"])
     contrib = F.col("_pos") * (F.col("_neg_before") + 0.5 * F.col("_neg"))
-    agg = ranked.groupBy(*g).agg(F.sum(contrib).alias("_num"), F.sum("_pos").alias("_p"),
-                                 F.sum("_neg").alias("_n"))
-    pairs = (F.col("_p") * F.col("_n")).cast("long")
+    sums = F.sum(contrib).alias("_num"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n")
+    # Without groups there is one row, even if nothing has a score.
+    agg = ranked.groupBy(*g).agg(*sums) if groups else ranked.agg(*sums)
+    pairs = F.coalesce(F.col("_p") * F.col("_n"), F.lit(0)).cast("long")
     auc = F.when(pairs > 0, F.col("_num") / (F.col("_p") * F.col("_n")))
-    out = agg.select(*g, pairs.alias("pairs"), auc.alias("auc"))
-    return out if groups else out.drop("_g")
+    return agg.select(*groups, pairs.alias("pairs"), auc.alias("auc"))
 
 
 def score_bands(scored: DataFrame, score: str, label: str, bands: int = 10) -> DataFrame:

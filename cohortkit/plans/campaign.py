@@ -67,12 +67,12 @@ def judge_scores(scores: DataFrame, replies: DataFrame) -> DataFrame:
     """
     who = replies.filter(F.col(KEY).isNotNull()).select(KEY).distinct().withColumn("replied", F.lit(1))
     judged = scores.join(who, KEY, "left").withColumn("replied", F.coalesce("replied", F.lit(0)))
-    auc = [r["auc"] for r in response.roc_auc(judged, SCORE, "replied").collect()]
+    auc = response.roc_auc(judged, SCORE, "replied").first()["auc"]
     responders = F.sum("replied")
     return judged.agg(
         F.count("*").alias("recipients"), F.coalesce(responders, F.lit(0)).cast("long").alias("responders"),
         (F.lit(100.0) * responders / F.nullif(F.count("*"), F.lit(0))).alias("response_rate"),
-        F.lit(auc[0] if auc else None).cast("double").alias("auc"))
+        F.lit(auc).cast("double").alias("auc"))
 
 
 def campaign_outcome(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,18 @@ column, unknown codes nulled:
 1. drop persons with more than a quarter of features null;
 2. flag features whose rounded null rate exceeds 0.6 in both cohorts;
 3. flag the fine member of each coarse/fine pair of features;
-4. recode text codes and split the mixed features into parts;
+4. recode text codes, split the mixed features into parts and take the
+   logarithm of skewed counts;
 5. flag features with more than 40 distinct values (null counted) in either
    cohort, and features still stored as text;
 6. clip numeric-level features to the population's fences, then flag a
    feature when an earlier one correlates with it above 0.85 in both cohorts;
 7. impute (median for numeric level, mode otherwise) and standardise, both
-   fitted on the population, and write the scaled tables and the sorted drop
-   list.
+   fitted on the population, store these steps as a model, and write the
+   tables that it makes and the sorted drop list.
+
+Other cohorts are cleaned by the stored model, with the values learned here.
+Rows are counted while they pass on to storage, not in passes of their own.
 
 The nulled, row-filtered input is written once below the checkpoint root and
 read back, so later stages restart from storage rather than from the raw
@@ -26,7 +30,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import null_unknowns
@@ -34,10 +38,10 @@ from ..operators import fitted, missing, profile as prof, selection
 from ..operators.correlation import abs_correlation_pairs, collinear_flags
 from ..session import work_path
 from ..sources.dictionary import FeatureDictionary
-from ..sources.tables import CELL, KEY, LABEL
+from ..sources.tables import KEY, LABEL
 from . import common
+from .cleaning_model import LOG_SCALED, CleaningModel, encoded
 from .encoding import MIXED_DATES, MIXED_RULES
-from .selection import recoded
 
 PROFILED = ("population", "customer_base")
 BASE = "population"
@@ -73,10 +77,19 @@ class Learned:
         return f"{self.root}/scaled/{cohort}"
 
 
-def _count(learned: Learned, stage: str, df: DataFrame, columns: int) -> None:
-    step = len({c[1] for c in learned.counts})
-    for r in df.groupBy("cohort").agg(F.count(F.lit(1)).alias("n")).collect():
-        learned.counts.append((step, stage, r["cohort"], r["n"], columns))
+    @property
+    def model_path(self) -> str:
+        return f"{self.root}/model"
+
+    def count(self, stage: str, rows: dict[str, int], columns: int) -> None:
+        step = len({c[1] for c in self.counts})
+        self.counts += [(step, stage, cohort, rows[cohort], columns) for cohort in PROFILED]
+
+
+def _watched(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """The same rows, counted by cohort when they are next written."""
+    seen = Observation(name)
+    return df.observe(seen, *[F.count_if(F.col("cohort") == c).alias(c) for c in PROFILED]), seen
 
 
 def _features(df: DataFrame) -> list[str]:
@@ -99,15 +112,17 @@ def learn(spark: SparkSession, data_dir: str, row_threshold: float = 0.25,
     learned = Learned(work_path(spark, "prepared"))
     learned.act(fd.features, "kept")
     both = common.cohorts(spark, data_dir, PROFILED, fd.features, nulled=False, fd=fd)
-    _count(learned, "loaded", both, len(fd.features))
+    both, loaded = _watched(both, "loaded")
     both = null_unknowns(both, fd)
     learned.act([f for f in fd.features if fd.codes(f)], "unknown codes nulled")
 
-    kept = missing.kept_rows(both, fd.features, row_threshold)
+    kept, left = _watched(missing.kept_rows(both, fd.features, row_threshold), "kept")
     path = f"{learned.root}/kept"
     kept.write.mode("overwrite").parquet(path)
     kept = spark.read.parquet(path)
-    _count(learned, "sparse rows dropped", kept, len(fd.features))
+    rows = left.get
+    learned.count("loaded", loaded.get, len(fd.features))
+    learned.count("sparse rows dropped", rows, len(fd.features))
 
     rates = missing.column_null_rates(kept, [f for f in fd.features if f != KEY])
     by = _wide_by_cohort(rates, "null_rate")
@@ -117,10 +132,11 @@ def learn(spark: SparkSession, data_dir: str, row_threshold: float = 0.25,
     fine = [f for f, _ in selection.pair_by_stem(fd.features) if f not in learned.drop]
     learned.flag(fine, "redundant")
     cur = kept.drop(*[f for f in learned.drop if f != KEY])
-    _count(learned, "sparse columns dropped", cur, len(_features(cur)))
+    learned.count("sparse columns dropped", rows, len(_features(cur)))
 
-    cur = recoded(cur)
+    cur = encoded(cur)
     learned.act([c for c in RECODED if c in cur.columns], "recoded to number")
+    learned.act([c for c in LOG_SCALED if c in cur.columns], "log scaled")
     split = [f for f in list(MIXED_RULES) + list(MIXED_DATES) if f in fd and f not in learned.drop]
     learned.act(split, "split into parts")
     learned.act([c for c in cur.columns if c not in fd and c != "cohort"], "derived by split")
@@ -133,13 +149,12 @@ def learn(spark: SparkSession, data_dir: str, row_threshold: float = 0.25,
     wide = [f for f in feats if any((nd_by.get(c, {}).get(f) or 0) > cardinality_limit
                                     for c in PROFILED)]
     # The key is unique per person, so its distinct count is the row count.
-    rows_by = {c[2]: c[3] for c in learned.counts if c[1] == "sparse rows dropped"}
-    if any(n > cardinality_limit for n in rows_by.values()):
+    if any(n > cardinality_limit for n in rows.values()):
         wide = [KEY] + wide
     learned.flag(wide, "high cardinality")
     learned.flag(selection.text_columns(cur, exclude=("cohort",)), "text")
     cur = cur.drop(*[f for f in learned.drop if f in cur.columns and f != KEY])
-    _count(learned, "wide and text columns dropped", cur, len(_features(cur)))
+    learned.count("wide and text columns dropped", rows, len(_features(cur)))
 
     numeric = [f for f in fd.of_kind("numeric") if f in cur.columns and f != KEY]
     cur = common.as_doubles(cur, numeric)
@@ -154,7 +169,7 @@ def learn(spark: SparkSession, data_dir: str, row_threshold: float = 0.25,
         flags[c] = {r["feature"] for r in fl.filter("flagged").collect()}
     learned.flag([f for f in feats if all(f in flags[c] for c in PROFILED)], "collinear")
     cur = cur.drop(*[f for f in learned.drop if f in cur.columns and f != KEY])
-    _count(learned, "collinear columns dropped", cur, len(_features(cur)))
+    learned.count("collinear columns dropped", rows, len(_features(cur)))
 
     feats = [c for c in _features(cur) if c != KEY]
     base = cur.filter(F.col("cohort") == BASE)
@@ -162,12 +177,12 @@ def learn(spark: SparkSession, data_dir: str, row_threshold: float = 0.25,
     other = [f for f in feats if f not in numeric]
     fills = fitted.fit_medians(base, num).unionByName(
         fitted.fit_modes(base, other).select("feature", F.col("fill").cast("double")))
-    cur = fitted.fill_nulls(common.as_doubles(cur, feats), fills)
-    scaler = fitted.fit_scaler(cur.filter(F.col("cohort") == BASE), feats)
-    cur = fitted.scale(cur, scaler)
+    filled = fitted.fill_nulls(common.as_doubles(base, feats), fills)
+    model = CleaningModel.of(fd, feats, fences, fills, fitted.fit_scaler(filled, feats))
+    model.write().overwrite().save(learned.model_path)
     learned.act(feats, "imputed and scaled")
     for c in PROFILED:
-        cur.filter(F.col("cohort") == c).drop("cohort").write.mode("overwrite").parquet(
+        model.transform(kept.filter(F.col("cohort") == c).drop("cohort")).write.mode("overwrite").parquet(
             learned.scaled_path(c))
     drop_list = spark.createDataFrame([(f,) for f in sorted(learned.drop)], "feature string")
     drop_list.coalesce(1).write.mode("overwrite").option("header", True).csv(
@@ -205,48 +220,32 @@ def read_drop_list(spark: SparkSession, path: str) -> list[str]:
     return [r["feature"] for r in spark.read.option("header", True).csv(path).collect()]
 
 
-def clean(df: DataFrame, fd: FeatureDictionary, drop: list[str], clean_rows: bool = True,
-          row_threshold: float = 0.25) -> DataFrame:
-    """Clean one cohort with a saved drop list.
+def clean(df: DataFrame, model: CleaningModel, fd: FeatureDictionary, drop: list[str],
+          clean_rows: bool = True, row_threshold: float = 0.25) -> DataFrame:
+    """Clean one cohort with a stored model and drop list.
 
-    Drop the listed features (mixed ones spared until split), null unknown
-    codes, optionally drop sparse rows (the denominator is what the list
-    leaves, key and label not counted), recode, split mixed features, clip
-    numeric-level features to this cohort's fences, impute each feature's mode
-    and standardise.  Key and label pass through.
+    With ``clean_rows``, persons with too many nulls go first; the listed
+    features and the key don't count.
     """
-    df = selection.apply_drop_list(df, [d for d in drop if d != KEY], fd)
-    df = null_unknowns(df, fd)
-    counted = [c for c in df.columns if c in fd and c != KEY]
     if clean_rows:
-        df = missing.kept_rows(df, counted, row_threshold)
-    df = recoded(df)
-    df = df.drop(*[d for d in drop if d in df.columns and d != KEY])
-    feats = [c for c in df.columns if c not in (KEY, LABEL, CELL)] + \
-        ([CELL] if CELL in df.columns and CELL not in drop else [])
-    feats = list(dict.fromkeys(feats))
-    text = selection.text_columns(df.select(*feats))
-    df = df.drop(*text)
-    feats = [f for f in feats if f not in text]
-    numeric = [f for f in fd.of_kind("numeric") if f in feats]
-    df = common.as_doubles(df, feats)
-    df = fitted.clip(df, fitted.fit_fences(df, numeric)) if numeric else df
-    df = fitted.fill_nulls(df, fitted.fit_modes(df, feats))
-    return fitted.scale(df, fitted.fit_scaler(df, feats))
+        counted = [c for c in df.columns if c in fd and c != KEY and c not in drop]
+        df = missing.kept_rows(null_unknowns(df, fd), counted, row_threshold)
+    return model.transform(df)
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both campaign cohorts cleaned with the drop list learned on population
-    and customers: labelled rows lose sparse persons, every campaign
-    recipient (latest version) is kept."""
+    """Both campaign cohorts cleaned by the model learned on population and
+    customers, read back from storage: labelled rows lose sparse persons, every
+    campaign recipient (latest version) is kept."""
     fd = common.dictionary(spark, data_dir)
     learned = learn(spark, data_dir)
     drop = read_drop_list(spark, learned.drop_list_path)
     train = common.cohort(spark, data_dir, "mailout_train", fd.features + [LABEL],
                           nulled=False, fd=fd)
     test = common.cohort(spark, data_dir, "mailout_test", fd.features, nulled=False, fd=fd)
-    a = clean(train, fd, drop, clean_rows=True)
-    b = clean(test, fd, drop, clean_rows=False)
+    model = CleaningModel.load(learned.model_path)
+    a = clean(train, model, fd, drop, clean_rows=True)
+    b = clean(test, model, fd, drop, clean_rows=False)
     out = a.select(F.lit("mailout_train").alias("cohort"), *a.columns).unionByName(
         b.select(F.lit("mailout_test").alias("cohort"), *b.columns), allowMissingColumns=True)
     path = work_path(spark, "cleaned-campaign")

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from cohortkit.operators import classify, fitted
+from cohortkit.operators import classify, fitted, response
 from cohortkit.plans.cells import normalise_branch
 from cohortkit.sources.dictionary import parse_dictionary
 from cohortkit.streaming.feed import merge_day_counts
@@ -48,6 +48,11 @@ def test_late_records_and_days_are_exact_in_any_time_zone(spark):
 def test_a_fold_of_one_class_is_left_out_of_the_mean(spark):
     rows = [(i, float(i % 2), i % 2, 0 if i < 8 else 1) for i in range(16)] + [(99, 0.0, 0, 2)]
     data = spark.createDataFrame(rows, "id int, x double, response int, fold int")
-    data = data.withColumn("features", array_to_vector(F.array("x")))
+    data = data.withColumn("features", array_to_vector(F.array("x"))).persist()
     mean, _ = classify.cross_validate(classify.logistic("response", 16), data, "response", "fold", 3)
     assert mean == [1.0]
+
+
+def test_auc_without_any_score_is_one_null_row(spark):
+    rows = spark.createDataFrame([(None, 1), (None, 0)], "score double, response int")
+    assert [tuple(r) for r in response.roc_auc(rows, "score", "response").collect()] == [(0, None)]

@@ -11,6 +11,7 @@ RAW = set("script style textarea title noscript template iframe".split())
 BLOCKS = set("""address article aside blockquote body caption center dd details div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary
 table tbody td tfoot th thead tr ul""".split())
+FRAMES = set("article footer h1 header main nav".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
            "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _NO_DIGITS = dict.fromkeys(map(ord, "0123456789"))
@@ -24,13 +25,19 @@ class Node:
 
     ``path`` is a hash of the block elements down to it, without numbers in their names
     and without the names of the page as a whole, which differ from page to page.
+    ``framing`` says that the element holds parts of a page's frame, not just text.
     """
 
-    __slots__ = ("tag", "names", "parent", "items", "path")
+    __slots__ = ("tag", "names", "parent", "items", "path", "framing")
 
     def __init__(self, tag: str, names: str, parent: Node | None) -> None:
         self.tag, self.names, self.parent = tag, names, parent
         self.items: list[Node | str] = []
+        self.framing = False
+        above = parent
+        while tag in FRAMES and above and not above.framing:
+            above.framing = True
+            above = above.parent
         above = parent.path if parent else 0
         kind = "" if tag in ("html", "body") else names.translate(_NO_DIGITS)
         self.path = above if tag not in BLOCKS else zlib.crc32(f"{tag}.{kind}".encode("utf-8", "replace"), above)

@@ -142,8 +142,8 @@ def block_slots(outline: bytes, reference: bytes | None) -> list[tuple[int, int,
     A mark joins text and place. The place in a layout is the matched element of the
     reference page, or the path of elements for a block that the reference lacks.
     """
-    _, kind, mark = np.frombuffer(outline, np.int64).reshape(3, -1).tolist()
     tree = read_outline(outline)
+    kind, mark = tree.kind, tree.mark
     slots = match_trees(read_reference(reference), tree) if reference else [-1] * len(kind)
     return [(mark[i] << 30 | (slots[i] & 0x1FFFFFFF if slots[i] >= 0 else 1 << 29 | kind[i] & 0x1FFFFFFF),
              mark[i] << 30 | kind[i] & 0x3FFFFFFF, (tree.parent[tree.parent[i]], kind[i]))

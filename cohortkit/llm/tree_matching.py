@@ -16,7 +16,7 @@ class Outline:
 
     def __init__(self, depth: list[int], kind: list[int], mark: list[int]) -> None:
         n = len(depth)
-        self.kind = kind
+        self.kind, self.mark = kind, mark
         self.parent, self.size = [0] * n, [1] * n
         self.below: list[list[int]] = [[] for _ in range(n)]
         line = [0]
@@ -53,18 +53,24 @@ def _pair_children(a: Outline, i: int, b: Outline, j: int, known: dict) -> list[
     left, right = a.below[i], b.below[j]
     if not left or not right:
         return []
-    _, first_a, shape_a = np.unique([a.shape[x] for x in left], return_index=True, return_inverse=True)
-    _, first_b, shape_b = np.unique([b.shape[y] for y in right], return_index=True, return_inverse=True)
+    if len(left) == len(right) == 1:
+        return [(left[0], right[0])] if a.kind[left[0]] == b.kind[right[0]] else []
+    # One child of every shape, and each child's place among the shapes.
+    some_a, some_b = {a.shape[x]: x for x in left}, {b.shape[y]: y for y in right}
+    order = {shape: place for place, shape in enumerate(some_b)}
+    shape_b = np.array([order[b.shape[y]] for y in right])
     # More than all ties together, so that texts never outweigh a pair.
     scale = min(len(left), len(right)) + 1
-    weight = np.array([[scale * _weight(a, left[x], b, right[y], known) for y in first_b] for x in first_a], np.int64)
+    gains = {shape: np.array([scale * _weight(a, x, b, y, known) for y in some_b.values()], np.int64)
+             for shape, x in some_a.items()}
     whole = np.array([b.whole[y] for y in right])
     best, skips = np.zeros(len(right) + 1, np.int64), []
-    for x, shape in zip(left, shape_a, strict=True):
-        gain = weight[shape][shape_b]
-        gain += (whole == a.whole[x]) & (gain > 0)
-        here = np.zeros_like(best)
-        np.maximum.accumulate(np.maximum(best[1:], np.where(gain > 0, best[:-1] + gain, 0)), out=here[1:])
+    for x in left:
+        gain = gains[a.shape[x]][shape_b]
+        # Without a pair, the cell to the upper left is no better than the one above.
+        gain = gain + ((whole == a.whole[x]) & (gain > 0))
+        here = np.zeros(len(best), np.int64)
+        np.maximum.accumulate(np.maximum(best[1:], best[:-1] + gain), out=here[1:])
         skips.append((np.packbits(here[1:] == best[1:]), np.packbits(here[1:] == here[:-1])))
         best = here
     pairs, x, y = [], len(left) - 1, len(right) - 1

@@ -20,7 +20,9 @@ from cohortkit.llm.learning import (TERM_BITS, distinct_terms, fit_in_one_task,
 from cohortkit.llm.text import words
 
 PREFIXES = (3, 4, 5)
-TERMS, FACTORS, EPOCHS, BATCH = 2048, 8, 12, 256
+#: So many terms that tell by themselves, and as many frequent ones that may tell beside others.
+TERMS = 2048
+FACTORS, EPOCHS, BATCH = 8, 12, 256
 STEP, DECAY = 0.02, 1e-4
 
 
@@ -31,8 +33,12 @@ def _presence(texts: pa.Array, chosen: np.ndarray) -> np.ndarray:
     return out
 
 
-def _telling_terms(texts: pa.Array, label: np.ndarray) -> np.ndarray:
-    """Terms whose share of documents differs most surely between the labels."""
+def _choose_terms(texts: pa.Array, label: np.ndarray) -> np.ndarray:
+    """Terms whose share of documents differs most surely between the labels, and the most frequent others.
+
+    The second kind holds words that are neutral alone, such as the name of a group, and
+    mean something else beside an insult.
+    """
     seen = np.zeros((2, 1 << TERM_BITS))
     for low in range(0, len(texts), 500):
         found = words(texts.slice(low, 500), prefixes=PREFIXES)
@@ -44,9 +50,13 @@ def _telling_terms(texts: pa.Array, label: np.ndarray) -> np.ndarray:
     share = (seen + 0.5) / (n + 1)
     both = (seen.sum(axis=0) + 1) / (n.sum() + 2)
     sure = np.abs(share[1] - share[0]) / np.sqrt(both * (1 - both) * (1 / (n + 1)).sum())
-    sure[seen.sum(axis=0) < 3] = 0
-    best = np.argsort(-sure, kind="stable")[:TERMS]
-    return np.sort(best[sure[best] > 0])
+    often = seen.sum(axis=0)
+    often[often < 3] = 0
+    best = np.argsort(-sure * (often > 0), kind="stable")[:TERMS]
+    best = best[(sure[best] > 0) & (often[best] > 0)]
+    often[best] = 0
+    more = np.argsort(-often, kind="stable")[:TERMS]
+    return np.sort(np.concatenate([best, more[often[more] > 0]]))
 
 
 class FactorizationMachine:
@@ -87,7 +97,7 @@ class FactorizationMachine:
 
 
 def _fit(texts: pa.Array, label: np.ndarray) -> tuple[np.ndarray, FactorizationMachine]:
-    chosen = _telling_terms(texts, label)
+    chosen = _choose_terms(texts, label)
     x = np.concatenate([_presence(texts.slice(low, 500), chosen).astype(bool)
                         for low in range(0, len(texts), 500)])
     return chosen, FactorizationMachine(len(chosen)).fit(x, label)

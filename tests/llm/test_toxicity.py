@@ -1,5 +1,7 @@
 """The factorization machine on held-out documents, and on odd tables."""
 
+import random
+
 from cohortkit.llm.queries import toxicity_scores
 from cohortkit.llm.toxicity import score_toxicity
 
@@ -18,6 +20,20 @@ def test_held_out_documents_rank_well(spark, data_root):
     assert sum(r.predicted and not r.toxic for r in rows) < 0.02 * len(rows)
 
 
+def test_pairs_of_neutral_words_are_learned(spark):
+    """Invented texts: each of four words is as common in toxic texts as in others; only their pairs tell."""
+    draw = random.Random(3)
+    rows = []
+    for i in range(4000):
+        first, second = draw.choice("ac"), draw.choice("bd")
+        line = [f"word{draw.randint(0, 4000)}" for _ in range(12)] + [first * 6, second * 6]
+        draw.shuffle(line)
+        rows.append((i, " ".join(line), int((first == "a") == (second == "b"))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r.doc_id: r.score for r in score_toxicity(docs, docs.filter("doc_id < 3000")).collect()}
+    assert auc([(found[i], toxic) for i, _, toxic in rows[3000:]]) > 0.95
+
+
 def test_odd_rows_and_no_labels(spark):
     docs = spark.createDataFrame([(1, None, 3.0), (None, "", 1.0), (2, "x " * 90000, 0.0), (2, "x", 0.0)],
                                  "doc_id long, text string, score double")

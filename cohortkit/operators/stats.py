@@ -2,11 +2,13 @@
 
 Quartiles, medians and ROC curves need running totals over sorted values.  A
 window partitioned only by feature would put every distinct value of a feature
-(all person keys, for the key column) into one task.  Instead each group's
-value range is cut into equal-width buckets: a small window over the bucket
-totals gives each bucket's offset, and the running total inside a bucket is a
-window partitioned by (group, bucket).  The result is exact; only the work per
-task is bounded.
+(all person keys, for the key column) into one task.  Instead values are parted
+by sign and power of two, and the range that the values of a part really span
+is cut into equal-width buckets, so that far-off values don't push all others
+into one bucket.  A small window over the bucket totals gives
+each bucket's offset, and the running total inside a bucket is a window
+partitioned by (group, bucket).  The result is exact; only the work per task is
+bounded.
 
 Inputs are frequency tables ``(group..., value, weight)`` with one row per
 distinct value, which the callers build with a partial-then-final aggregation,
@@ -23,6 +25,21 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 1024
 
 
+def with_buckets(freq: DataFrame, groups: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``_bucket``, which ascends with the value within each group."""
+    v = F.col(value).cast("double")
+    # Doubles have powers from -1074 to 1023; infinite values get one of their own.
+    power = F.floor(F.least(F.log2(F.abs(v)), F.lit(1024.0))) + 1075
+    parted = freq.withColumn("_part", F.when(v == 0, 0).when(v < 0, -power).otherwise(power).cast("int"))
+    by = [*groups, "_part"]
+    # One row per group and power in use: bounded by features x cohorts.
+    extremes = F.broadcast(parted.groupBy(*by).agg(F.min(v).alias("_vmin"), F.max(v).alias("_vmax")))
+    place = F.when(F.col("_vmin") == F.col("_vmax"), F.lit(0)).otherwise(F.least(
+        F.floor((v - F.col("_vmin")) / (F.col("_vmax") - F.col("_vmin")) * F.lit(buckets)), F.lit(buckets - 1)))
+    return parted.join(extremes, by).withColumn(
+        "_bucket", (F.col("_part") * buckets + place).cast("int")).drop("_part", "_vmin", "_vmax")
+
+
 def running_totals(freq: DataFrame, groups: Sequence[str], value: str,
                    weights: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``<w>_before`` and ``<w>_through``: sums of each weight over smaller
@@ -34,15 +51,7 @@ def running_totals(freq: DataFrame, groups: Sequence[str], value: str,
     if not groups:
         out = running_totals(freq.withColumn("_g", F.lit(0)), ["_g"], value, weights, buckets)
         return out.drop("_g")
-    v = F.col(value).cast("double")
-    rng = freq.groupBy(*groups).agg(F.min(v).alias("_vmin"), F.max(v).alias("_vmax"))
-    # One row per group: bounded by the number of groups (features x cohorts).
-    with_range = freq.join(F.broadcast(rng), groups)
-    span = F.col("_vmax") - F.col("_vmin")
-    bucket = F.when(span == 0, F.lit(0)).otherwise(
-        F.least(F.floor((v - F.col("_vmin")) / span * F.lit(buckets)), F.lit(buckets - 1)))
-    b = with_range.withColumn("_bucket", bucket.cast("int")).drop("_vmin", "_vmax")
-
+    b = with_buckets(freq, groups, value, buckets)
     totals = b.groupBy(*groups, "_bucket").agg(*[F.sum(w).alias(f"_bt_{w}") for w in weights])
     offset_win = (Window.partitionBy(*groups).orderBy("_bucket")
                   .rowsBetween(Window.unboundedPreceding, -1))

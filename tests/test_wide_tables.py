@@ -1,6 +1,7 @@
 """Person tables have many columns; shared steps must not handle every cell as a row or buffer of its own."""
 
 from cohortkit.operators.profile import value_counts
+from cohortkit.sources.tables import drop_copies
 
 
 def plan(df, capsys):
@@ -23,3 +24,10 @@ def test_values_are_counted_without_a_row_per_cell(spark, capsys):
     assert {tuple(r) for r in numbers.filter("cohort IS NULL").collect()} == {
         (None, "whole", 1.0, 2), (None, "part", 0.0, 1), (None, "part", None, 1)}
     assert "Expand" not in plan(numbers, capsys)
+
+
+def test_copies_go_without_an_aggregation_of_every_column(spark, capsys):
+    rows = spark.createDataFrame([(1, "x"), (1, "x"), (2, None), (None, "y"), (None, "y")], "person_id long, word string")
+    once = drop_copies(rows, ["person_id"])
+    assert sorted(map(tuple, once.collect()), key=str) == [(1, "x"), (2, None), (None, "y")]
+    assert "Aggregate" not in plan(once, capsys)

@@ -1,7 +1,11 @@
 """Person tables have many columns; shared steps must not handle every cell as a row or buffer of its own."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from cohortkit.operators.profile import value_counts
-from cohortkit.sources.tables import drop_copies
+from cohortkit.session import METHOD_LIMIT
+from cohortkit.sources.tables import drop_copies, read_table
 
 
 def plan(df, capsys):
@@ -31,3 +35,15 @@ def test_copies_go_without_an_aggregation_of_every_column(spark, capsys):
     once = drop_copies(rows, ["person_id"])
     assert sorted(map(tuple, once.collect()), key=str) == [(1, "x"), (2, None), (None, "y")]
     assert "Aggregate" not in plan(once, capsys)
+
+
+@pytest.mark.parametrize(("own", "want"), [("65535", "8000"), ("20000", "20000")])
+def test_long_methods_are_avoided_unless_the_session_sets_a_limit(spark, tmp_path, own, want):
+    before = spark.conf.get(METHOD_LIMIT)
+    spark.range(3).select(F.col("id").alias("person_id")).write.parquet(f"{tmp_path}/population.parquet")
+    try:
+        spark.conf.set(METHOD_LIMIT, own)
+        read_table(spark, str(tmp_path), "population")
+        assert spark.conf.get(METHOD_LIMIT) == want
+    finally:
+        spark.conf.set(METHOD_LIMIT, before)

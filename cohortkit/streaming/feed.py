@@ -126,7 +126,7 @@ def count_arrivals(stream: DataFrame, table_root: str, checkpoint: str,
         first = seen.new_in(first, batch_id)
         seen.record(first, batch_id)
         recorded = seen.spark.read.parquet(f"{seen.root}/batch_id={batch_id}")
-        first = first.join(recorded, [KEY, VERSION], "left_semi")
+        first = first.join(recorded.hint("merge"), [KEY, VERSION], "left_semi")
         table.commit(batch_id, merge_day_counts(table.read(before=batch_id), first))
 
     return _run(stream, checkpoint, batch_fn, available_now)

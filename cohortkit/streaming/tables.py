@@ -81,9 +81,12 @@ class SeenKeys:
         return seen.filter(F.col(BATCH) < batch_id).select(*self.keys)
 
     def new_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Rows of ``batch`` whose keys no earlier batch saw."""
+        """Rows of ``batch`` whose keys no earlier batch saw.
+
+        The seen keys grow with the feed, so they are merged rather than broadcast.
+        """
         seen = self.before(batch_id)
-        return batch if seen is None else batch.join(seen, self.keys, "left_anti")
+        return batch if seen is None else batch.join(seen.hint("merge"), self.keys, "left_anti")
 
     def record(self, new_keys: DataFrame, batch_id: int) -> None:
         new_keys.select(*self.keys).write.mode("overwrite").parquet(

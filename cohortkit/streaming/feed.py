@@ -55,7 +55,7 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, new_pairs: DataFra
     latest = latest_versions(batch)
     cols = latest.columns
     inc = new_pairs.groupBy(KEY).agg(F.count(F.lit(1)).alias("_new"))
-    b = latest.select(KEY, F.struct(*cols).alias("_b")).join(inc, KEY, "left")
+    b = latest.select(KEY, F.struct(*cols).alias("_b")).join(inc.hint("merge"), KEY, "left")
     if current is None:
         return b.select("_b.*", F.coalesce("_new", F.lit(0)).cast("long").alias("versions"))
     c = current.select(KEY, F.struct(*cols).alias("_c"), F.col("versions").alias("_v"))

@@ -1,13 +1,14 @@
 """Patterns of customers and the ranking of prospects."""
 
 import itertools
+import random
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.operators import response
-from cohortkit.operators.patterns import count_sets, frequent_sets
+from cohortkit.operators.patterns import baskets_of, count_sets, frequent_sets
 from cohortkit.plans import prospects
 from cohortkit.plans.campaign import label_records
 
@@ -28,6 +29,25 @@ def test_sets_equal_all_combinations_tried_in_turn(spark, share):
     assert {tuple(r["items"]): r["n"] for r in counted.collect()} == {k: n for k, (_, n) in want.items()}
 
 
+def test_long_baskets_of_common_items_are_searched_in_blocks(spark):
+    drawn = random.Random(5)
+    baskets = [[i for i in range(60) if drawn.random() < 0.5] for _ in range(700)]
+    df = spark.createDataFrame([(b,) for b in baskets], "items array<int>").repartition(4).cache()
+    found = {tuple(r["items"]): r["n"] for r in frequent_sets(df, 700, 0.25, block_rows=200).collect()}
+    sets = [set(b) for b in baskets]
+    pairs = {p: sum(set(p) <= b for b in sets) for p in itertools.combinations(range(60), 2)}
+    assert {k: n for k, n in found.items() if len(k) == 2} == {p: n for p, n in pairs.items() if n >= 175}
+    assert all(n == sum(set(k) <= b for b in sets) for k, n in list(found.items())[::50])
+
+
+def test_baskets_hold_the_numbers_of_values(spark):
+    rows = spark.createDataFrame([("a", 1.0, "x", 7), ("a", -0.0, None, 8), ("b", 0.0, "1", None), ("b", 2.5, "y", 7)],
+                                 "cohort string, f double, t string, w int")
+    items = [("f", "0"), ("f", "2.5"), ("t", "1"), ("t", "x"), ("w", "7")]
+    assert [list(r) for r in baskets_of(rows, "cohort", items).collect()] == [
+        ["a", [3, 4]], ["a", [0]], ["b", [0, 2]], ["b", [1, 4]]]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pattern_shares_are_those_of_matching_persons(spark, data_root, folder):
     got = prospects.customer_patterns(spark, f"{data_root}/{folder}").collect()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.missing import null_flags
+from ..operators.missing import row_null_count
 from ..operators.stats import running_totals
 from ..session import work_path
 from ..sources.dictionary import read_dictionary
@@ -19,6 +19,16 @@ def parse_feature_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dictionary(spark, table_path(data_dir, DICTIONARY)).orderBy("position")
 
 
+def snapshot_size(snap: DataFrame, features: list[str]) -> DataFrame:
+    """One row: ``rows_kept``, ``null_cells`` over ``features`` and ``persons``.
+
+    Persons are counted apart: a distinct count beside other sums would keep
+    those sums for every person.
+    """
+    sums = snap.agg(F.count(F.lit(1)).alias("rows_kept"), F.sum(row_null_count(snap, features)).alias("null_cells"))
+    return sums.crossJoin(snap.agg(F.count_distinct(KEY).alias("persons")))
+
+
 def snapshot_cohorts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write one typed snapshot per cohort and report what went in and out.
 
@@ -42,10 +52,7 @@ def snapshot_cohorts(spark: SparkSession, data_dir: str, root: str | None = None
         path = f"{root}/{name}"
         kept.write.mode("overwrite").parquet(path)
         snap = spark.read.parquet(path)
-        flags = null_flags(snap, fd.features)
-        stats = snap.agg(F.count(F.lit(1)).alias("rows_kept"),
-                         F.count_distinct(KEY).alias("persons"),
-                         sum(F.sum(f) for f in flags).alias("null_cells")).first()
+        stats = snapshot_size(snap, fd.features).first()
         out.append((name, rows_read, stats["rows_kept"], stats["persons"], len(absent),
                     int(stats["null_cells"] or 0)))
     return spark.createDataFrame(
